@@ -1,0 +1,22 @@
+"""Broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Configuration tables (rules, budgets) hold tens to hundreds of rows; a side
+# above this many rows is left to the optimizer's own, size-checked choice.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it is cheap even on a
+    large input; beyond the bound, adaptive execution still broadcasts at run
+    time if the side turns out small, and otherwise plans a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
