@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 from kontobook.schema import CASH_WITHDRAWAL, SAVINGS_TRANSFERS, TOTAL, UNCATEGORIZED
 
 _TOP_COLUMNS = ["date", "partner_name", "amount", "category", "booking_details"]
-_TIE_BREAK = [
-    F.col("date").asc_nulls_last(),
-    F.col("partner_name").asc_nulls_last(),
-    F.col("category").asc_nulls_last(),
-    F.col("booking_details").asc_nulls_last(),
-]
+_TIE_BREAK = ["date", "partner_name", "category", "booking_details"]
 
 
 def _top_k(rows: DataFrame, first_key: Column, k: int) -> DataFrame:
-    order = Window.partitionBy("account_id", "year_month").orderBy(first_key, *_TIE_BREAK)
+    ties = [F.col(c).asc_nulls_last() for c in _TIE_BREAK]
+    order = Window.partitionBy("account_id", "year_month").orderBy(first_key, *ties)
     return (
         rows.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
