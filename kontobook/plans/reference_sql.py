@@ -732,3 +732,12 @@ REFERENCE_SQL = {
     "review_disagreements": REVIEW_DISAGREEMENTS_SQL,
     "keyword_suggestions": KEYWORD_SUGGESTIONS_SQL,
 }
+
+READ_STATEMENT_FILES_SQL = f"""
+WITH {_CURRENT}, {_DISTINCT_LINES}
+SELECT f.account_id, l.file_id, l.line_no,
+       {_nullify("l.booking_date")} AS booking_date, {_nullify("l.partner_name")} AS partner_name,
+       {_nullify("l.amount")} AS amount, {_nullify("l.currency")} AS currency,
+       {_nullify("l.booking_details")} AS booking_details
+FROM lines l JOIN current_files f USING (file_id)
+"""
