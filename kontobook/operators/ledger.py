@@ -59,6 +59,19 @@ def parse_dates(lines: DataFrame) -> DataFrame:
 _RAW = ["booking_date", "partner_name", "amount", "currency", "booking_details"]
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over all cores when the input has fewer partitions than cores.
+
+    Typing and categorising are CPU work done in the scan stage; a small file
+    with a few row groups would otherwise leave most cores idle. Large inputs
+    already have more partitions than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def typed_lines(
     lines: DataFrame, rules: DataFrame | list[Rule], keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -73,7 +86,7 @@ def typed_lines(
     status = date_status(F.col("booking_date"))
     day = F.when(status == "ok", date_value(F.col("booking_date")))
     amount = parse_amount(F.col("amount"))
-    typed = categorize(lines, rules).select(
+    typed = categorize(spread_small_input(lines), rules).select(
         "file_id",
         "line_no",
         *_RAW,
@@ -120,6 +133,20 @@ def rejected_accounts(rows: DataFrame) -> DataFrame:
     )
 
 
+def rejected_account_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """account_id of every account with a malformed booking date in a current delivery.
+
+    Copies do not change whether an account has such a date, so no copy
+    removal is needed: malformed rows are filtered right at the scan (three
+    narrow columns), and only those few rows are joined and made distinct.
+    """
+    bad = lines.select("file_id", "booking_date").where(
+        date_status(F.col("booking_date")) == DATE_MALFORMED
+    )
+    current = current_deliveries(files).select("file_id", "account_id")
+    return bad.join(current, "file_id").select("account_id").distinct()
+
+
 def ledger_columns(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ledger's columns from current rows; ``keep`` adds extra carried columns."""
     return rows.select(
@@ -151,9 +178,8 @@ def build_ledger_parts(
     raw statement columns such as partner_iban.
     """
     rows = current_rows(lines, files, rules, keep)
-    rejected = rejected_accounts(rows)
-    accepted = rows.join(rejected.select("account_id"), "account_id", "left_anti")
-    return ledger_columns(accepted, keep), rejected
+    accepted = rows.join(rejected_account_ids(lines, files), "account_id", "left_anti")
+    return ledger_columns(accepted, keep), rejected_accounts(rows)
 
 
 def build_ledger(lines: DataFrame, files: DataFrame, rules: DataFrame | list[Rule]) -> DataFrame:
