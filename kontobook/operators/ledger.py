@@ -133,6 +133,16 @@ def rejected_accounts(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_month(df: DataFrame) -> DataFrame:
+    """Add year_month, the first day of the row's calendar month (null for a null date)."""
+    return df.withColumn("year_month", month_of(F.col("date")))
+
+
+def classify_type(df: DataFrame) -> DataFrame:
+    """Add type from category and amount: transfer, income (amount >= 0) or expense."""
+    return df.withColumn("type", transaction_type(F.col("category"), F.col("amount")))
+
+
 def rejected_account_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
     """account_id of every account with a malformed booking date in a current delivery.
 

@@ -35,8 +35,7 @@ def category_spend(ledger: DataFrame) -> DataFrame:
     spend = expense_rows(ledger).groupBy("account_id", "year_month", "category").agg(
         spent_of().alias("spent")
     )
-    month = Window.partitionBy("account_id", "year_month")
-    return spend.withColumn("pct_of_total", share_pct(F.col("spent"), F.sum("spent").over(month)))
+    return share_of_total(spend, "spent", ["account_id", "year_month"], "pct_of_total")
 
 
 def budget_variance(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -46,10 +45,8 @@ def budget_variance(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
     budget is not over it. Budgets are a small configuration table, broadcast
     after a size check.
     """
-    limits = budgets.select("category", F.col("monthly_limit").cast(MONEY).alias("monthly_limit"))
-    spend = category_spend(ledger)
-    joined = spend.join(broadcast_if_small(limits), "category", "left")
-    budget = F.coalesce(F.col("monthly_limit"), F.lit(0).cast(MONEY)).cast(MONEY)
+    joined = attach_budgets(category_spend(ledger), budgets)
+    budget = F.col("budget")
     return joined.select(
         "account_id",
         "year_month",
@@ -155,3 +152,22 @@ def format_category_report(variance: DataFrame) -> DataFrame:
         F.when(budgeted, signed_euro_text(F.col("variance"))).otherwise(dash).alias("variance_text"),
         "over_budget",
     )
+
+
+def share_of_total(df: DataFrame, value: str, keys: list[str], name: str = "pct") -> DataFrame:
+    """Add each row's percentage of ``value`` summed over rows with equal ``keys``.
+
+    Rounded half to even to one place; 0 unless that sum is positive. Meant for
+    aggregated rows, so the window holds a handful of rows per key.
+    """
+    group = Window.partitionBy(*keys)
+    return df.withColumn(name, share_pct(F.col(value), F.sum(value).over(group)))
+
+
+def attach_budgets(df: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Add ``budget``: the category's monthly limit, 0 when it has none (size-checked broadcast)."""
+    limits = budgets.select("category", F.col("monthly_limit").cast(MONEY).alias("monthly_limit"))
+    joined = df.join(broadcast_if_small(limits), "category", "left")
+    return joined.withColumn(
+        "budget", F.coalesce(F.col("monthly_limit"), F.lit(0).cast(MONEY)).cast(MONEY)
+    ).drop("monthly_limit")

@@ -127,3 +127,30 @@ def check_standard_headers(rows: DataFrame) -> None:
     missing = set(STANDARD_HEADERS) - {r.h for r in seen}
     if missing:
         raise ValueError(f"standard headers absent from every file: {sorted(missing)}")
+
+
+def union_statements(frames: list[DataFrame]) -> DataFrame:
+    """Stack statement frames by column name; absent columns become null and duplicates stay."""
+    if not frames:
+        raise ValueError("no statement frames to stack")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def normalize_columns(raw: DataFrame) -> DataFrame:
+    """Rename the export headers to column names and drop other columns.
+
+    A standard header the frame lacks becomes a null text column; a frame
+    lacking all of them raises.
+    """
+    present = [h for h in STANDARD_HEADERS if h in raw.columns]
+    if not present:
+        raise ValueError("none of the statement headers is present")
+    return raw.select(
+        *[
+            (F.col(f"`{h}`") if h in raw.columns else F.lit(None).cast("string")).alias(HEADER_TO_COLUMN[h])
+            for h in STANDARD_HEADERS
+        ]
+    )
