@@ -60,15 +60,18 @@ _RAW = ["booking_date", "partner_name", "amount", "currency", "booking_details"]
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over all cores when the input has fewer partitions than cores.
+    """Spread rows over all cores by (file_id, line_no) when the input has fewer partitions than cores.
 
     Typing and categorising are CPU work done in the scan stage; a small file
-    with a few row groups would otherwise leave most cores idle. Large inputs
-    already have more partitions than cores and are left as they are.
+    with a few row groups would otherwise leave most cores idle. Hashing on
+    the row key also places landing copies together, so the copy-removing
+    aggregate needs no further shuffle. Large inputs already have more
+    partitions than cores and are left as they are (their copies collapse in
+    a map-side partial aggregate instead).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "file_id", "line_no")
     return df
 
 

@@ -68,3 +68,16 @@ def test_learned_categorizer_accuracy_on_held_out_reviews(spark, data_dir):
     accuracy = sum(r.predicted == r.label for r in scored) / len(scored)
     assert accuracy >= 0.8
     assert all(0.0 <= r.confidence <= 1.0 for r in scored)
+
+
+def test_same_text_and_sign_get_same_prediction(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    predicted = reports.learned_categorizer(spark, source)
+    ledger = ledger_of(spark, source)
+    joined = predicted.join(ledger, ["file_id", "line_no"]).withColumn(
+        "sign", F.signum(F.col("amount")) < 0
+    )
+    spread = joined.groupBy("partner_name", "booking_details", "sign").agg(
+        F.count_distinct("predicted").alias("n")
+    )
+    assert spread.where("n > 1").count() == 0
