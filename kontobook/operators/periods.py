@@ -13,6 +13,31 @@ from pyspark.sql import functions as F
 from kontobook.functions.values import month_label
 
 
+def monthly_by_category_type(ledger: DataFrame) -> DataFrame:
+    """(account_id, year_month, category, type, amount_sum, n_rows) over dated rows.
+
+    One grouped pass over the ledger from which observed months, spending and
+    type totals are all derived, so a report needing several of them reads
+    the ledger once (the branches share one exchange).
+    """
+    return (
+        ledger.where(F.col("year_month").isNotNull())
+        .groupBy("account_id", "year_month", "category", "type")
+        .agg(F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def months_of(base: DataFrame) -> DataFrame:
+    """Observed (account_id, year_month) pairs of a monthly_by_category_type table.
+
+    Summing the amounts (unused here) keeps this branch's column needs equal
+    to the spending branch's, so Spark reuses one exchange for both.
+    """
+    return base.groupBy("account_id", "year_month").agg(F.sum("amount_sum").alias("_total")).select(
+        "account_id", "year_month"
+    )
+
+
 def observed_months(ledger: DataFrame) -> DataFrame:
     """(account_id, year_month) for every month with any dated row, of any type."""
     return (
@@ -31,20 +56,26 @@ def list_categories(ledger: DataFrame) -> DataFrame:
     return ledger.select("account_id", "category").distinct()
 
 
-def recent_months(ledger: DataFrame, n: int = 12) -> DataFrame:
-    """The last ``n`` observed months per account, ranked 1 (latest) to n."""
+def recent_months(ledger: DataFrame, n: int = 12, months: DataFrame | None = None) -> DataFrame:
+    """The last ``n`` observed months per account, ranked 1 (latest) to n.
+
+    ``months`` may pass precomputed (account_id, year_month) pairs.
+    """
     order = Window.partitionBy("account_id").orderBy(F.col("year_month").desc())
+    pairs = months if months is not None else observed_months(ledger)
     return (
-        observed_months(ledger)
+        pairs
         .withColumn("recency", F.row_number().over(order))
         .where(F.col("recency") <= n)
         .select("account_id", "year_month", F.col("recency").cast("int").alias("recency"))
     )
 
 
-def in_recent_months(aggregated: DataFrame, ledger: DataFrame, n: int = 12) -> DataFrame:
+def in_recent_months(
+    aggregated: DataFrame, ledger: DataFrame, n: int = 12, months: DataFrame | None = None
+) -> DataFrame:
     """Rows of an (account_id, year_month)-keyed aggregate that fall in the recent months."""
-    recent = recent_months(ledger, n).select("account_id", "year_month")
+    recent = recent_months(ledger, n, months).select("account_id", "year_month")
     return aggregated.join(recent, ["account_id", "year_month"], "left_semi")
 
 

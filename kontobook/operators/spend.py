@@ -17,7 +17,7 @@ from kontobook.functions.values import (
     share_pct,
     signed_euro_text,
 )
-from kontobook.operators.summaries import ytd_summary
+from kontobook.operators.periods import monthly_by_category_type
 from kontobook.schema import EXPENSE, MONEY, TOTAL
 from kontobook.sources.small import broadcast_if_small
 
@@ -86,23 +86,26 @@ def subcategory_spend(ledger: DataFrame) -> DataFrame:
 def ytd_by_category(ledger: DataFrame) -> DataFrame:
     """Year-to-date spending per category through each observed month.
 
-    Monthly category totals are joined to the observed months of the same
-    account and year up to that month: at most twelve partners per row.
+    One pass over the ledger: monthly sums by category and type, then a
+    window over each account-year (at most twelve months of aggregate rows)
+    lists its observed months. Every monthly category sum is carried forward
+    to the observed months at or after it in the same year, and n_months is
+    the number of observed months up to that month.
     """
-    monthly = expense_rows(ledger).groupBy("account_id", "year_month", "category").agg(
-        F.sum("amount").alias("month_sum")
+    year = Window.partitionBy("account_id", F.year("year_month"))
+    base = monthly_by_category_type(ledger).withColumn(
+        "_months", F.collect_set("year_month").over(year)
     )
-    months = ytd_summary(ledger).select(
-        "account_id", F.col("year_month").alias("through"), "n_months"
+    carried = base.where(F.col("type") == EXPENSE).select(
+        "account_id",
+        "category",
+        "amount_sum",
+        "_months",
+        F.explode(F.filter("_months", lambda m: m >= F.col("year_month"))).alias("through"),
     )
-    ranged = months.join(
-        monthly.withColumn("_year", F.year("year_month")),
-        (months.account_id == monthly.account_id)
-        & (F.year(months.through) == F.col("_year"))
-        & (monthly.year_month <= months.through),
-    ).select(months.account_id, "through", "n_months", "category", "month_sum")
-    ytd = ranged.groupBy("account_id", "through", "category").agg(
-        F.abs(F.sum("month_sum")).cast(TOTAL).alias("ytd_spent"), F.first("n_months").alias("n_months")
+    ytd = carried.groupBy("account_id", "through", "category").agg(
+        F.abs(F.sum("amount_sum")).cast(TOTAL).alias("ytd_spent"),
+        F.first(F.size(F.filter("_months", lambda m: m <= F.col("through")))).alias("n_months"),
     )
     period = Window.partitionBy("account_id", "through")
     return ytd.select(

@@ -50,20 +50,22 @@ def month_over_month(ledger: DataFrame) -> DataFrame:
     """Monthly measures and their change against the previous calendar month.
 
     The previous month is always the calendar month before, so a month after
-    a gap is compared with zeros.
+    a gap is compared with zeros. Each monthly row is emitted twice, as itself
+    and as the "previous" of the following month, and one grouping pairs
+    them: a single pass over the ledger, no self-join.
     """
-    current = monthly_summary(ledger)
-    previous = current.select(
-        "account_id",
-        F.add_months(F.col("year_month"), 1).alias("year_month"),
-        F.col("income").alias("p_income"),
-        F.col("expenses").alias("p_expenses"),
-        F.col("net_savings").alias("p_net"),
-        F.col("savings_rate").alias("p_rate"),
+    monthly = monthly_summary(ledger)
+    measures = ["income", "expenses", "net_savings", "savings_rate"]
+    as_self = F.struct(F.col("year_month").alias("m"), F.lit(True).alias("own"))
+    as_previous = F.struct(F.add_months(F.col("year_month"), 1).alias("m"), F.lit(False).alias("own"))
+    both = monthly.select("account_id", *measures, F.explode(F.array(as_self, as_previous)).alias("e"))
+    paired = both.groupBy("account_id", F.col("e.m").alias("year_month")).agg(
+        *[F.max(F.when(F.col("e.own"), F.col(c))).alias(c) for c in measures],
+        *[F.max(F.when(~F.col("e.own"), F.col(c))).alias(f"p_{c}") for c in measures],
+        F.max(F.col("e.own").cast("int")).alias("_own"),
     )
     zero = F.lit(0).cast(TOTAL)
-    joined = current.join(previous, ["account_id", "year_month"], "left")
-    return joined.select(
+    return paired.where(F.col("_own") == 1).select(
         "account_id",
         "year_month",
         "income",
@@ -72,8 +74,8 @@ def month_over_month(ledger: DataFrame) -> DataFrame:
         "savings_rate",
         (F.col("income") - F.coalesce(F.col("p_income"), zero)).cast(TOTAL).alias("delta_income"),
         (F.col("expenses") - F.coalesce(F.col("p_expenses"), zero)).cast(TOTAL).alias("delta_expenses"),
-        (F.col("net_savings") - F.coalesce(F.col("p_net"), zero)).cast(TOTAL).alias("delta_net"),
-        (F.col("savings_rate") - F.coalesce(F.col("p_rate"), F.lit(0.0))).alias("delta_rate"),
+        (F.col("net_savings") - F.coalesce(F.col("p_net_savings"), zero)).cast(TOTAL).alias("delta_net"),
+        (F.col("savings_rate") - F.coalesce(F.col("p_savings_rate"), F.lit(0.0))).alias("delta_rate"),
     )
 
 

@@ -11,29 +11,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontobook.functions.values import month_label
-from kontobook.operators.periods import in_recent_months
-from kontobook.operators.spend import expense_rows
+from kontobook.operators.periods import monthly_by_category_type
 from kontobook.schema import EXPENSE, INCOME, TOTAL
 
 
+def recent_base(ledger: DataFrame, n: int = 12) -> DataFrame:
+    """Monthly sums by category and type over each account's last ``n`` observed months.
+
+    The month rank is a dense rank over the account's monthly aggregate rows
+    (months x categories x types, however large the account), so a single
+    pass over the ledger serves both the choice of months and the sums.
+    """
+    order = Window.partitionBy("account_id").orderBy(F.col("year_month").desc())
+    return (
+        monthly_by_category_type(ledger)
+        .withColumn("recency", F.dense_rank().over(order))
+        .where(F.col("recency") <= n)
+    )
+
+
 def category_trend(ledger: DataFrame, n: int = 12) -> DataFrame:
     """Spent per recent month and category (pairs without expenses have no row)."""
-    spend = expense_rows(ledger).groupBy("account_id", "year_month", "category").agg(
-        F.abs(F.sum("amount")).cast(TOTAL).alias("spent")
+    spend = (
+        recent_base(ledger, n)
+        .where(F.col("type") == EXPENSE)
+        .groupBy("account_id", "year_month", "category")
+        .agg(F.abs(F.sum("amount_sum")).cast(TOTAL).alias("spent"))
     )
-    return in_recent_months(spend, ledger, n).select(
+    return spend.select(
         "account_id", month_label(F.col("year_month")).alias("month"), "category", "spent"
     )
 
 
 def monthly_spend(ledger: DataFrame, n: int = 12) -> DataFrame:
     """Total spent per recent month with expenses (the sum of category_trend)."""
-    spend = expense_rows(ledger).groupBy("account_id", "year_month").agg(
-        F.abs(F.sum("amount")).cast(TOTAL).alias("spent")
-    )
-    return in_recent_months(spend, ledger, n).select(
-        "account_id", month_label(F.col("year_month")).alias("month"), "spent"
+    spend = (
+        recent_base(ledger, n)
+        .where(F.col("type") == EXPENSE)
+        .groupBy("account_id", "year_month")
+        .agg(F.abs(F.sum("amount_sum")).cast(TOTAL).alias("spent"))
     )
+    return spend.select("account_id", month_label(F.col("year_month")).alias("month"), "spent")
 
 
 def rolling_spend(ledger: DataFrame, n: int = 12, window: int = 3) -> DataFrame:
@@ -57,10 +75,11 @@ def rolling_spend(ledger: DataFrame, n: int = 12, window: int = 3) -> DataFrame:
 def income_vs_expenses(ledger: DataFrame, n: int = 12) -> DataFrame:
     """Income and expense magnitudes per recent month, one row per type present."""
     totals = (
-        ledger.where(F.col("type").isin(INCOME, EXPENSE) & F.col("year_month").isNotNull())
+        recent_base(ledger, n)
+        .where(F.col("type").isin(INCOME, EXPENSE))
         .groupBy("account_id", "year_month", "type")
-        .agg(F.abs(F.sum("amount")).cast(TOTAL).alias("total"))
+        .agg(F.abs(F.sum("amount_sum")).cast(TOTAL).alias("total"))
     )
-    return in_recent_months(totals, ledger, n).select(
+    return totals.select(
         "account_id", month_label(F.col("year_month")).alias("month"), "type", "total"
     )

@@ -13,7 +13,7 @@ from kontobook.operators import deliveries as dlv
 from kontobook.operators import ledger as led
 from kontobook.operators import rules as rls
 from kontobook.operators.accounts import account_overview as overview_of
-from kontobook.plans.common import landing, ledger_and_rejected, store_path
+from kontobook.plans.common import landing, ledger_and_rejected, ledger_of, store_path
 from kontobook.sources.ledger_store import read_ledger, write_partitioned_by_month, write_table
 
 
@@ -92,12 +92,14 @@ def build_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read deliveries that landed more than a month after their period."""
-    ledger, rejected = ledger_and_rejected(spark, source_dir)
-    return dlv.late_deliveries(landing(spark, source_dir).files(), ledger, rejected)
+    src = landing(spark, source_dir)
+    ledger = ledger_of(spark, source_dir)
+    rejected = led.rejected_account_ids(src.lines(), src.files())
+    return dlv.late_deliveries(src.files(), ledger, rejected)
 
 
 def account_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """One line per account with activity span, counts and rejection."""
     src = landing(spark, source_dir)
-    ledger, rejected = ledger_and_rejected(spark, source_dir)
-    return overview_of(src.accounts(), src.files(), ledger, rejected)
+    rejected = led.rejected_account_ids(src.lines(), src.files())
+    return overview_of(src.accounts(), src.files(), ledger_of(spark, source_dir), rejected)
