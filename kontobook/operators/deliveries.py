@@ -149,34 +149,40 @@ def replacement_pairs(files: DataFrame) -> DataFrame:
 
 
 def replacement_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows that changed, appeared or disappeared when a file was delivered again."""
+    """Rows that changed, appeared or disappeared when a file was delivered again.
+
+    Each replacement pair tags its two deliveries as old and new; one join of
+    the statement rows with those tags and one grouping per (new delivery,
+    line) put both versions of a line side by side.
+    """
     pairs = replacement_pairs(files)
+    tags = pairs.select(
+        "new_file_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("old_file_id").alias("file_id"), F.lit(True).alias("is_old")),
+                F.struct(F.col("new_file_id").alias("file_id"), F.lit(False).alias("is_old")),
+            )
+        ).alias("t"),
+    ).select("new_file_id", F.col("t.file_id").alias("file_id"), F.col("t.is_old").alias("is_old"))
     rows = distinct_lines(lines).select("file_id", "line_no", *_COMPARED)
-    old = rows.join(
-        pairs.select("old_file_id", "new_file_id"), rows.file_id == pairs.old_file_id
-    ).select(
-        "new_file_id", "line_no", *[F.col(c).alias(f"old_{c}") for c in _COMPARED], F.lit(True).alias("old_present")
-    )
-    new = rows.join(
-        pairs.select("new_file_id"), rows.file_id == pairs.new_file_id
-    ).select(
-        "new_file_id", "line_no", *[F.col(c).alias(f"new_{c}") for c in _COMPARED], F.lit(True).alias("new_present")
+    tagged = rows.join(tags, "file_id")
+    sides = tagged.groupBy("new_file_id", "line_no").agg(
+        *[F.first(F.when(F.col("is_old"), F.struct(*_COMPARED)), ignorenulls=True).alias("old")],
+        *[F.first(F.when(~F.col("is_old"), F.struct(*_COMPARED)), ignorenulls=True).alias("new")],
     )
-    both = old.join(new, ["new_file_id", "line_no"], "full_outer")
     differs = F.lit(False)
     for c in _COMPARED:
-        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
-    changed = both.where(
-        F.col("old_present").isNull() | F.col("new_present").isNull() | differs
-    )
+        differs = differs | ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    changed = sides.where(F.col("old").isNull() | F.col("new").isNull() | differs)
     return changed.join(pairs, "new_file_id").select(
         "account_id",
         "file_name",
         "line_no",
         "old_file_id",
         "new_file_id",
-        F.when(F.col("old_present"), parse_amount(F.col("old_amount"))).alias("old_amount"),
-        F.when(F.col("new_present"), parse_amount(F.col("new_amount"))).alias("new_amount"),
+        F.when(F.col("old").isNotNull(), parse_amount(F.col("old.amount"))).alias("old_amount"),
+        F.when(F.col("new").isNotNull(), parse_amount(F.col("new.amount"))).alias("new_amount"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontobook.schema import CASH_WITHDRAWAL, SAVINGS_TRANSFERS, TOTAL, UNCATEGORIZED
+from kontobook.session import cut_lineage
 
 _TOP_COLUMNS = ["date", "partner_name", "amount", "category", "booking_details"]
 _TIE_BREAK = ["date", "partner_name", "category", "booking_details"]
@@ -118,9 +119,11 @@ def ledger_newest_first(ledger: DataFrame) -> DataFrame:
     Instead positions are built from offsets: rows per (account, date) give
     each date's offset inside the account, rows per (account, date, file)
     each file's offset inside the date, and only the rows of one file on one
-    date are numbered one by one.
+    date are numbered one by one. The four narrow columns are checkpointed
+    first, so the rows and their offsets come from one computation of the
+    ledger.
     """
-    rows = ledger.select("account_id", "file_id", "line_no", "date")
+    rows = cut_lineage(ledger.select("account_id", "file_id", "line_no", "date"))
     per_file = rows.groupBy("account_id", "date", "file_id").agg(F.count(F.lit(1)).alias("n_file"))
     per_date = per_file.groupBy("account_id", "date").agg(F.sum("n_file").alias("n_date"))
     before = Window.unboundedPreceding
