@@ -42,6 +42,7 @@ REPORTS: dict[str, Report] = {
     "uncategorized_transactions": lambda led, b: listings.uncategorized_transactions(led),
     "search_summary": lambda led, b: listings.search_summary(led),
     "partner_spend": lambda led, b: partners.partner_spend(led),
+    "recurring_payments": lambda led, b: partners.recurring_payments(led),
 }
 
 STATUS_SCHEMA = T.StructType(

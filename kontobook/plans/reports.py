@@ -194,3 +194,8 @@ def learned_categorizer(spark: SparkSession, source_dir: str) -> DataFrame:
     ledger = ledger_of(spark, source_dir)
     targets = ledger.where(ledger.category == UNCATEGORIZED).select("file_id", "line_no")
     return reviews.learned_categorizer(src.lines(), src.reviews(), targets)
+
+
+def recurring_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counterparties paid in three or more consecutive calendar months, per account."""
+    return partners.recurring_payments(ledger_of(spark, source_dir))
