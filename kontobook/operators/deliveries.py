@@ -17,11 +17,9 @@ REPLACED = "replaced"
 IGNORED_NAME = "ignored_name"
 
 
-def is_statement_name(file_name) -> F.Column:
-    """Exact, case-sensitive '.csv' suffix, compared byte for byte."""
-    return F.col(file_name).endswith(STATEMENT_SUFFIX) if isinstance(file_name, str) else (
-        file_name.endswith(STATEMENT_SUFFIX)
-    )
+def is_statement_name(column: str) -> F.Column:
+    """The file name in ``column`` ends in exactly '.csv' (case-sensitive, byte for byte)."""
+    return F.col(column).endswith(STATEMENT_SUFFIX)
 
 
 def current_deliveries(files: DataFrame) -> DataFrame:
