@@ -82,8 +82,3 @@ def keyword_regex(keyword: str) -> str:
     before = f"(?<!{WORD_CHAR})" if is_word_char(keyword[0]) else f"(?<={WORD_CHAR})"
     after = f"(?!{WORD_CHAR})" if is_word_char(keyword[-1]) else f"(?={WORD_CHAR})"
     return before + java_quote(keyword) + after
-
-
-def contains_literal(text: Column, needle: str) -> Column:
-    """Case-sensitive literal substring test (no wildcards)."""
-    return F.instr(text, needle) > 0

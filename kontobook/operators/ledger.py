@@ -27,7 +27,6 @@ from kontobook.functions.values import (
 )
 from kontobook.operators.categorize import Rule, categorize, transaction_type
 from kontobook.operators.deliveries import current_deliveries, distinct_lines
-from kontobook.schema import LEDGER_COLUMNS
 
 
 def parse_amounts(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kontobook.functions.values import month_label
 
 
 def monthly_by_category_type(ledger: DataFrame) -> DataFrame:
@@ -27,16 +26,6 @@ def monthly_by_category_type(ledger: DataFrame) -> DataFrame:
     )
 
 
-def months_of(base: DataFrame) -> DataFrame:
-    """Observed (account_id, year_month) pairs of a monthly_by_category_type table.
-
-    Summing the amounts (unused here) keeps this branch's column needs equal
-    to the spending branch's, so Spark reuses one exchange for both.
-    """
-    return base.groupBy("account_id", "year_month").agg(F.sum("amount_sum").alias("_total")).select(
-        "account_id", "year_month"
-    )
-
 
 def observed_months(ledger: DataFrame) -> DataFrame:
     """(account_id, year_month) for every month with any dated row, of any type."""
@@ -71,13 +60,6 @@ def recent_months(ledger: DataFrame, n: int = 12, months: DataFrame | None = Non
     )
 
 
-def in_recent_months(
-    aggregated: DataFrame, ledger: DataFrame, n: int = 12, months: DataFrame | None = None
-) -> DataFrame:
-    """Rows of an (account_id, year_month)-keyed aggregate that fall in the recent months."""
-    recent = recent_months(ledger, n, months).select("account_id", "year_month")
-    return aggregated.join(recent, ["account_id", "year_month"], "left_semi")
-
 
 def missing_months(ledger: DataFrame) -> DataFrame:
     """Calendar months strictly between an account's first and last observed month with no rows."""
@@ -96,7 +78,3 @@ def missing_months(ledger: DataFrame) -> DataFrame:
         ).alias("year_month"),
     )
     return between.join(months, ["account_id", "year_month"], "left_anti")
-
-
-def with_month_label(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", month_label(F.col("year_month")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +39,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the checkpoint root for one run's output."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into ``spark.checkpoint.dir``; survives executor loss."""
