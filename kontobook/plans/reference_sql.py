@@ -680,6 +680,23 @@ WHERE old_category <> new_category OR old_subcategory <> new_subcategory OR old_
 """
 )
 
+RECURRING_PAYMENTS_SQL = with_ledger(
+    f""", {PARTNER},
+runs AS (
+  SELECT *, year(year_month) * 12 + month(year_month)
+            - row_number() OVER (PARTITION BY account_id, partner_key ORDER BY year_month) AS run
+  FROM pspend WHERE partner_key <> ''
+),
+grouped AS (
+  SELECT account_id, partner_key, min(year_month) AS first_month, max(year_month) AS last_month,
+         CAST(count(*) AS INT) AS months, sum(spent) AS spent
+  FROM runs GROUP BY account_id, partner_key, run
+)
+SELECT *, CAST(spent AS DOUBLE) / months AS avg_spent FROM grouped WHERE months >= 3
+"""
+)
+
+
 # Query name -> reference SQL, for the queries whose result is exactly stated.
 REFERENCE_SQL = {
     "current_deliveries": CURRENT_DELIVERIES_SQL,
@@ -731,6 +748,7 @@ REFERENCE_SQL = {
     "rule_change_impact": RULE_CHANGE_IMPACT_SQL,
     "review_disagreements": REVIEW_DISAGREEMENTS_SQL,
     "keyword_suggestions": KEYWORD_SUGGESTIONS_SQL,
+    "recurring_payments": RECURRING_PAYMENTS_SQL,
 }
 
 READ_STATEMENT_FILES_SQL = f"""
@@ -741,21 +759,3 @@ SELECT f.account_id, l.file_id, l.line_no,
        {_nullify("l.booking_details")} AS booking_details
 FROM lines l JOIN current_files f USING (file_id)
 """
-
-RECURRING_PAYMENTS_SQL = with_ledger(
-    f""", {PARTNER},
-runs AS (
-  SELECT *, year(year_month) * 12 + month(year_month)
-            - row_number() OVER (PARTITION BY account_id, partner_key ORDER BY year_month) AS run
-  FROM pspend WHERE partner_key <> ''
-),
-grouped AS (
-  SELECT account_id, partner_key, min(year_month) AS first_month, max(year_month) AS last_month,
-         CAST(count(*) AS INT) AS months, sum(spent) AS spent
-  FROM runs GROUP BY account_id, partner_key, run
-)
-SELECT *, CAST(spent AS DOUBLE) / months AS avg_spent FROM grouped WHERE months >= 3
-"""
-)
-
-REFERENCE_SQL["recurring_payments"] = RECURRING_PAYMENTS_SQL
