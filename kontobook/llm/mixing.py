@@ -66,16 +66,16 @@ def draw_mixture(
 ) -> tuple[DataFrame, DataFrame]:
     """Decides which words of which documents go to which output shard, and in which order.
 
-    Returns ``draws`` (id, ``pass``, ``first_word``, ``words``, ``shard``,
-    ``position_key``) and ``sizes`` (id, source, ``size``, ``source_size``,
+    Returns ``draws`` (id, ``pass``, ``words``, ``shard``, ``position_key``) and ``sizes`` (id, source, ``size``, ``source_size``,
     ``target``), one row per row of ``docs``.
 
     ``weights`` repeat over the sources in code point order, null last. The mix
     is as large as the input. A source's documents stand in random order (a
     seeded hash), so each run of ``block_words`` words is a random block. Shards
     take disjoint runs of blocks, beginning anew after the last document, up to
-    ``most_passes`` times. Only documents at the end of a run are cut. Sorting a
-    shard by ``position_key`` shuffles it.
+    ``most_passes`` times. A document goes whole to the shard in whose run it
+    begins; only the one at which a source's target is reached is cut, after
+    ``words`` words. Sorting a shard by ``position_key`` shuffles it.
 
     Null and empty texts have size 0 and are never drawn; an empty table gives
     empty results; equal ids with equal texts are drawn like other documents.
@@ -128,25 +128,23 @@ def draw_mixture(
         planned.where((F.col("size") > 0) & (F.col("begin") < taken))
         .withColumn("pass", F.explode(F.expr("sequence(0L, (element_at(ends, -1) - 1 - begin) div source_size)")))
         .withColumn("a", F.col("begin") + F.col("pass") * F.col("source_size"))
-        .withColumn("b", F.least(F.col("a") + F.col("size"), taken))
-        .withColumn("shard", F.explode(F.expr(f"filter(sequence(0, {shards - 1}), s -> ends[s] < b and ends[s + 1] > a)")))
+        .withColumn("shard", F.expr("size(filter(ends, e -> e <= a)) - 1"))
         .selectExpr(
             "id",
             "pass",
-            "greatest(a, ends[shard]) - a as first_word",
-            "least(b, ends[shard + 1]) - greatest(a, ends[shard]) as words",
+            "least(size, element_at(ends, -1) - a) as words",
             "shard",
-            f"xxhash64(id, pass, shard, {seed}) as position_key",
+            f"xxhash64(id, pass, {seed}) as position_key",
         )
         .withColumnRenamed("id", id_col)
     )
     return draws, planned.select(F.col("id").alias(id_col), "source", "size", "source_size", "target")
 
 
-def cut_words(text: Column, first_word: Column, words: Column) -> Column:
-    """The given run of words with the white space after each of them."""
+def first_words(text: Column, words: Column) -> Column:
+    """The text up to the end of its given word."""
     each = F.split(F.regexp_replace(text, f"^[{_SPACE}]+", ""), f"(?<=[{_SPACE}])(?=[^{_SPACE}])")
-    return F.array_join(F.slice(each, first_word.cast("int") + 1, words.cast("int")), "")
+    return F.rtrim(F.array_join(F.slice(each, 1, words.cast("int")), ""))
 
 
 def write_order(docs: DataFrame, draws: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,18 +152,16 @@ def write_order(docs: DataFrame, draws: DataFrame, id_col: str = "doc_id", text_
 
     A document that a draw takes whole keeps its text as it is.
     """
-    whole = (F.col("_first") == 0) & (F.col("_words") == word_count(F.col(text_col)))
     drawn = draws.select(
         F.col(id_col).alias("_id"),
-        F.col("first_word").alias("_first"),
         F.col("words").alias("_words"),
         F.col("shard").alias("_shard"),
         F.col("position_key").alias("_key"),
     )
-    text = F.when(whole, F.col(text_col)).otherwise(cut_words(F.col(text_col), F.col("_first"), F.col("_words")))
+    text = F.when(F.col("_words") == word_count(F.col(text_col)), F.col(text_col))
     return (
         docs.join(drawn, F.col(id_col) == F.col("_id"))
-        .withColumn(text_col, text)
+        .withColumn(text_col, text.otherwise(first_words(F.col(text_col), F.col("_words"))))
         .repartition("_shard")
         .sortWithinPartitions("_shard", "_key")
         .select(*docs.columns)
