@@ -31,13 +31,16 @@ def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     filters = fit_filters(docs)
     if not filters.languages:
         return docs
-    found = docs.withColumn("_found", identify_language(F.col("text"), filters))
-    kept = found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.col("_found.lang")).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), identify_language(F.col("text"), filters).alias("found"))
+    kept = found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
+    return kept.select(F.col("row").withField("lang", F.col("found.lang")).alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
+    """Keeps the document with the smallest id of each near-duplicate group.
+
+    Rows with an equal id are one document and stay together.
+    """
     groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return docs.join(first, "doc_id", "left_semi")

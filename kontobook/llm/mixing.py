@@ -152,17 +152,14 @@ def write_order(docs: DataFrame, draws: DataFrame, id_col: str = "doc_id", text_
 
     A document that a draw takes whole keeps its text as it is.
     """
-    drawn = draws.select(
-        F.col(id_col).alias("_id"),
-        F.col("words").alias("_words"),
-        F.col("shard").alias("_shard"),
-        F.col("position_key").alias("_key"),
-    )
-    text = F.when(F.col("_words") == word_count(F.col(text_col)), F.col(text_col))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    drawn = draws.withColumnRenamed(id_col, "id").select("id", "words", "shard", "position_key")
+    text = F.col("row")[text_col]
+    cut = F.when(F.col("words") == word_count(text), text).otherwise(first_words(text, F.col("words")))
     return (
-        docs.join(drawn, F.col(id_col) == F.col("_id"))
-        .withColumn(text_col, text.otherwise(first_words(F.col(text_col), F.col("_words"))))
-        .repartition("_shard")
-        .sortWithinPartitions("_shard", "_key")
-        .select(*docs.columns)
+        rows.join(drawn, "id")
+        .withColumn("row", F.col("row").withField(f"`{text_col}`", cut))
+        .repartition("shard")
+        .sortWithinPartitions("shard", "position_key")
+        .select("row.*")
     )

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontobook.llm.embedding_dedup import near_duplicate_vectors
+from kontobook.llm.katz_scoring import fit_katz, score_texts
 from kontobook.llm.language_id import fit_filters, identify_language
 from kontobook.llm.mixing import draw_mixture
 from kontobook.llm.packing import pack_examples
+from kontobook.llm.page_text import visible_text
 from kontobook.llm.secret_scan import RULES, findings_by_path, scan_new_blobs
 from kontobook.llm.sharding import draw_shard, number_in_shard
 from kontobook.llm.simhash_dedup import near_duplicate_groups
@@ -103,3 +105,23 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by SimHash over four-word shingles, at most four bits apart."""
     return near_duplicate_groups(_table(spark, source_dir, "documents"), shingle_words=4, radius=4)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return _table(spark, source_dir, "pages").select("page_id", "url", visible_text(F.col("html")).alias("text"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document by a Katz model; a seventh of the documents is held out from it."""
+    docs = _table(spark, source_dir, "documents").withColumn("held_out", id_remainder("doc_id", 7) == 2)
+    model = fit_katz(docs.where(~F.col("held_out")), f"{checkpoint_root(spark)}/katz-{uuid4().hex}")
+    return score_texts(docs, model).select(
+        "doc_id",
+        (id_remainder("doc_id", 7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

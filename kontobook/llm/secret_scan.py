@@ -82,21 +82,18 @@ def findings_by_path(
 ) -> DataFrame:
     """All rows and columns of ``versions`` with ``secret_spans``, what the ledger holds for their content.
 
-    Contents without a secret, or not scanned yet, have an empty list. Only
-    contents with findings enter the join.
+    Contents without a secret, or not scanned yet, have an empty list. An older
+    column ``secret_spans`` is replaced. Only contents with findings enter the join.
     """
     found = (
         read_ledger(versions.sparkSession, ledger_path)
         .where((F.col("rule_version") == rule_version) & (F.size("spans") > 0))
-        .select(F.col("blob").alias("_blob"), F.col("spans").alias("secret_spans"))
-        .dropDuplicates(["_blob"])
-    )
-    return (
-        versions.withColumn("_blob", blob_name(F.col(text_col)))
-        .join(found, "_blob", "left")
-        .drop("_blob")
-        .withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS)))
+        .groupBy("blob")
+        .agg(F.first("spans").alias("spans"))
     )
+    rows = versions.drop("secret_spans").select(F.struct("*").alias("row"), blob_name(F.col(text_col)).alias("blob"))
+    none = F.array().cast(SPANS)
+    return rows.join(found, "blob", "left").select("row.*", F.coalesce("spans", none).alias("secret_spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

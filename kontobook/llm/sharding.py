@@ -60,18 +60,20 @@ def number_in_shard(placed: DataFrame, shard_col: str, id_col: str, slot_col: st
     begins where the one before it ends, so no task holds a whole shard. Rows
     that are equal in shard and id are numbered in any order.
     """
-    rows = placed.withColumn("_bucket", F.pmod(F.xxhash64(id_col), F.lit(buckets)))
+    rows = placed.drop(slot_col).select(
+        F.struct("*").alias("row"),
+        F.col(shard_col).alias("shard"),
+        F.col(id_col).alias("id"),
+        F.pmod(F.xxhash64(id_col), F.lit(buckets)).alias("bucket"),
+    )
     begins = (
-        rows.groupBy(shard_col, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .selectExpr(
-            f"`{shard_col}` as _shard", "_bucket as _b", f"sum(_n) over (partition by `{shard_col}` order by _bucket) - _n as _begin"
-        )
+        rows.groupBy("shard", "bucket")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .selectExpr("shard", "bucket", "sum(n) over (partition by shard order by bucket) - n as begin")
     )
-    number = F.expr(f"row_number() over (partition by `{shard_col}`, _bucket order by `{id_col}`) - 1")
+    number = F.expr("row_number() over (partition by shard, bucket order by id) - 1")
     return (
-        rows.withColumn("_number", number)
-        .join(begins, (F.col(shard_col) == F.col("_shard")) & (F.col("_bucket") == F.col("_b")))
-        .withColumn(slot_col, F.col("_begin") + F.col("_number"))
-        .drop("_bucket", "_number", "_shard", "_b", "_begin")
+        rows.withColumn("number", number)
+        .join(begins, ["shard", "bucket"])
+        .select("row.*", (F.col("begin") + F.col("number")).alias(slot_col))
     )
