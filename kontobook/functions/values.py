@@ -12,6 +12,8 @@ from kontobook.schema import MONEY
 # one digit, optional exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+_VANISHING = r"[eE]-0*[1-9][0-9]{4,}\z"
+
 # day.month.year with a 1-2 digit day and month and a 4-digit year.
 _DAY_MONTH_YEAR = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 
@@ -32,10 +34,12 @@ def amount_value(raw: Column) -> Column:
     """The amount in cents, rounded half away from zero; null when unreadable.
 
     Missing markers, junk such as '(5.00)', '5.00-', '1_000' or 'inf', and
-    values beyond 16 integer digits give null.
+    values beyond 16 integer digits give null. An exponent below -9999 makes any
+    amount 0; it isn't worked out, which would take very long.
     """
     cleaned = amount_cleaned(raw)
-    return F.when(~is_missing(raw) & cleaned.rlike(_NUMBER), cleaned.try_cast(MONEY))
+    value = F.when(cleaned.rlike(_VANISHING), F.lit(0).cast(MONEY)).otherwise(cleaned.try_cast(MONEY))
+    return F.when(~is_missing(raw) & cleaned.rlike(_NUMBER), value)
 
 
 def parse_amount(raw: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kontobook.functions.text import partner_key, strip_unicode
+from kontobook.operators.components import connected_components
 from kontobook.operators.deliveries import current_deliveries
 from kontobook.session import cut_lineage
 
@@ -42,42 +43,26 @@ def account_overview(
     )
 
 
-def counterparty_clusters(ledger_with_iban: DataFrame, max_rounds: int = 100) -> DataFrame:
+def counterparty_clusters(ledger_with_iban: DataFrame) -> DataFrame:
     """Connected components of counterparty keys linked by a shared partner account number.
 
-    Nodes are non-empty partner keys; a key and an account number are linked
-    when some row carries both. Components are found by min-label
-    propagation over the key/number graph: each round every number takes the
-    smallest label of its keys and every key the smallest label of its
-    numbers. Rounds are plain grouped aggregates (map-side partial minimum, so
-    an account number shared by very many keys is not a hot spot), and each
-    round's labels are checkpointed into the shared checkpoint folder to keep
-    the plan short and recoverable after lost executors. The loop on the
-    driver only counts changed labels.
+    Nodes are non-empty partner keys. All keys seen with one account number are
+    linked to the smallest of them, so a number shared by very many keys gives
+    as many links, not pairs of all.
     """
-    keyed = ledger_with_iban.select(
-        partner_key(F.col("partner_name")).alias("key"),
-        F.upper(strip_unicode(F.col("partner_iban"))).alias("iban"),
-    ).where(F.col("key") != "")
-    nodes = keyed.select("key").distinct()
-    edges = cut_lineage(keyed.where(F.col("iban").isNotNull()).distinct())
-    labels = cut_lineage(nodes.select("key", F.col("key").alias("label")))
-    for _ in range(max_rounds):
-        by_iban = edges.join(labels, "key").groupBy("iban").agg(F.min("label").alias("label"))
-        by_key = edges.join(by_iban, "iban").groupBy("key").agg(F.min("label").alias("candidate"))
-        updated = cut_lineage(
-            labels.join(by_key, "key", "left").select(
-                "key",
-                F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("candidate"), F.col("label")) < F.col("label")).alias("changed"),
-            )
+    keyed = cut_lineage(
+        ledger_with_iban.select(
+            partner_key(F.col("partner_name")).alias("key"),
+            F.upper(strip_unicode(F.col("partner_iban"))).alias("iban"),
         )
-        n_changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("key", "label")
-        if n_changed == 0:
-            break
-    else:
-        raise RuntimeError(f"counterparty clusters did not settle within {max_rounds} rounds")
+        .where(F.col("key") != "")
+        .distinct()
+    )
+    least = keyed.where(F.col("iban").isNotNull()).groupBy("iban").agg(F.min("key").alias("least"))
+    groups = connected_components(keyed.join(least, "iban"), "key", "least").withColumnRenamed("node", "key")
+    labels = (
+        keyed.select("key").distinct().join(groups, "key", "left").select("key", F.coalesce("component", "key").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("key").alias("partner_key"),

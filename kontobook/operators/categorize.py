@@ -1,13 +1,14 @@
 """Ordered keyword rules: the first matching rule gives a row its category.
 
-Rules are a small configuration table (about a hundred rows). They are read
-once on the driver, checked against a size bound, and compiled into literal
-column expressions (see match_priority_sql). Each row is then categorised by a
+Rules are a configuration table written by hand. They are read once on the
+driver and become a lookup table inside a column expression (see matched_rule). Each row is then categorised by a
 narrow projection: no join, no shuffle, and usable unchanged on a stream.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,6 @@ from pyspark.sql import functions as F
 from kontobook.functions.text import WORD_CHAR, is_word_char, keyword_regex, match_text
 from kontobook.schema import EXPENSE, INCOME, TRANSFER, TRANSFER_CATEGORIES, UNCATEGORIZED
 
-# Upper bound on rules compiled into one expression. Generated code grows with
-# the rule count; beyond this, split the rule table or categorise on a stored
-# ledger. The shipped rule tables are two orders of magnitude smaller.
-MAX_RULES = 5000
-
-
 @dataclass(frozen=True)
 class Rule:
     priority: int
@@ -34,21 +29,17 @@ class Rule:
         return self.keyword.lower()
 
 
-def usable_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
+def usable_rules(rules: DataFrame) -> list[Rule]:
     """Rules with a category and a keyword, lowest priority first.
 
-    Raises when the table holds more than ``max_rules`` such rules, so that an
-    unbounded table never reaches the driver.
+    The rule table is written by hand and doesn't grow with the statements.
     """
     rows = (
         rules.where(F.col("category").isNotNull() & F.col("keyword").isNotNull())
         .select("priority", "category", "subcategory", "keyword")
         .orderBy("priority")
-        .limit(max_rules + 1)
         .collect()
     )
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} keyword rules; split the rule table")
     return [Rule(int(r.priority), r.category, r.subcategory, r.keyword) for r in rows]
 
 
@@ -78,76 +69,57 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def match_priority_sql(text_sql: str, rules: list[Rule]) -> str:
-    """Spark SQL expression: priority of the first rule whose keyword is a whole word of the text.
+_WINNER = "struct<priority:bigint,category:string,subcategory:string,regex:string>"
+
+
+def matched_rule(text: str, rules: list[Rule]) -> Column:
+    """The first rule whose keyword is a whole word of ``text`` (a column name or SQL expression).
 
-    A keyword containing a word character can only match where its first word
-    run stands as a complete word of the text, so the text is split into words
-    once and each word is looked up in a literal map from first words to rule
-    priorities. Only those candidates (and the rare keywords without any word
-    character) are confirmed with their own regular expression; the lowest
-    confirmed priority wins, null when none does. The cost per row follows the
-    text length, not the number of rules. A keyword repeated by a later rule
-    can never win, so only its first occurrence is kept. The expression is
-    built as SQL text so the whole rule set crosses into the JVM in one call.
+    A struct with the rule's priority, category and subcategory; null if no rule
+    matches. A keyword with a word character can match only where its first word
+    is a word of the text. So the text is cut into words, each word is looked up
+    in a hash table of the keywords' first words, and the candidates found are
+    confirmed with their own regular expressions. The cost follows the text's
+    length, however many rules there are. A keyword that a later rule repeats
+    can't win there and is left out.
     """
     kept = _kept(rules)
-    if not kept:
-        return "CAST(NULL AS BIGINT)"
-    by_word: dict[str, list[int]] = {}
-    anywhere: list[int] = []
+    size = 2 * len(kept) + 1
+    table: list[dict[str, list[dict]]] = [{} for _ in range(size)]
+    anywhere = []
     for rule in kept:
-        word = first_word(rule.needle)
-        if word:
-            by_word.setdefault(word, []).append(rule.priority)
+        entry = {
+            "priority": rule.priority,
+            "category": rule.category,
+            "subcategory": rule.subcategory or "",
+            "regex": keyword_regex(rule.needle),
+        }
+        if word := first_word(rule.needle):
+            table[zlib.crc32(word.encode()) % size].setdefault(word, []).append(entry)
         else:
-            anywhere.append(rule.priority)
-
-    def priorities(values: list[int]) -> str:
-        return "CAST(array(" + ", ".join(f"{v}L" for v in values) + ") AS ARRAY<BIGINT>)"
-
-    lookup = "map(" + ", ".join(f"{sql_string(w)}, {priorities(ps)}" for w, ps in by_word.items()) + ")"
-    words = f"regexp_extract_all({text_sql}, {sql_string(WORD_CHAR + '+')}, 0)"
-    from_words = (
-        f"flatten(transform({words}, w -> coalesce(try_element_at({lookup}, w), "
-        "CAST(array() AS ARRAY<BIGINT>))))"
-    )
-    candidates = f"array_sort(array_distinct(concat({from_words}, {priorities(anywhere)})))"
-    branches = " ".join(
-        f"WHEN {rule.priority}L THEN {text_sql} RLIKE {sql_string(keyword_regex(rule.needle))}"
-        for rule in kept
-    )
-    confirmed = f"filter({candidates}, p -> CASE p {branches} ELSE false END)"
-    return f"try_element_at({confirmed}, 1)"
+            anywhere.append(entry)
+    slots = [[{"word": word, "rules": found} for word, found in slot.items()] for slot in table]
+    slot_type = f"array<array<struct<word:string,rules:array<{_WINNER}>>>>"
+    slots_sql = f"from_json({sql_string(json.dumps(slots))}, '{slot_type}')"
+    anywhere_sql = f"from_json({sql_string(json.dumps(anywhere))}, 'array<{_WINNER}>')"
+    words = f"array_distinct(regexp_extract_all({text}, {sql_string(WORD_CHAR + '+')}, 0))"
+    slot = f"get({slots_sql}, cast(crc32(cast(w as binary)) % {size} as int))"
+    found = f"flatten(flatten(transform({words}, w -> transform(filter({slot}, e -> e.word = w), e -> e.rules))))"
+    confirmed = f"filter(array_sort(concat({found}, {anywhere_sql})), r -> {text} RLIKE r.regex)"
+    return F.expr(f"get({confirmed}, 0)")
 
 
 def match_priority(text: str, rules: list[Rule]) -> Column:
-    """Priority of the first rule matching ``text`` (a column name or SQL expression)."""
-    return F.expr(match_priority_sql(text, rules))
+    """Priority of the first rule matching ``text``; null when none does."""
+    return matched_rule(text, rules)["priority"]
 
 
-def rule_label_sql(priority_sql: str, rules: list[Rule]) -> str:
-    """Spark SQL expression: struct(category, subcategory) of a rule priority.
-
-    Null priority gives ('Uncategorized', ''); subcategory is '' for flat rules.
-    """
-    kept = _kept(rules)
-    fallback = f"named_struct('category', {sql_string(UNCATEGORIZED)}, 'subcategory', '')"
-    if not kept:
-        return fallback
-    entries = ", ".join(
-        f"{rule.priority}L, named_struct('category', {sql_string(rule.category)}, "
-        f"'subcategory', {sql_string(rule.subcategory if rule.subcategory is not None else '')})"
-        for rule in kept
+def rule_label(rule: Column) -> Column:
+    """Struct (category, subcategory) of a matched rule: ('Uncategorized', '') if there is none, '' for flat rules."""
+    return F.struct(
+        F.coalesce(rule["category"], F.lit(UNCATEGORIZED)).alias("category"),
+        F.coalesce(rule["subcategory"], F.lit("")).alias("subcategory"),
     )
-    return (
-        f"CASE WHEN {priority_sql} IS NULL THEN {fallback} "
-        f"ELSE try_element_at(map({entries}), {priority_sql}) END"
-    )
-
-
-def rule_label(priority: str, rules: list[Rule]) -> Column:
-    return F.expr(rule_label_sql(priority, rules))
 
 
 def categorize(df: DataFrame, rules: DataFrame | list[Rule]) -> DataFrame:
@@ -157,11 +129,15 @@ def categorize(df: DataFrame, rules: DataFrame | list[Rule]) -> DataFrame:
     name decides; details are used only when the partner is missing or blank.
     """
     rule_list = rules if isinstance(rules, list) else usable_rules(rules)
-    out = df.select(
-        "*", match_text(F.col("partner_name"), F.col("booking_details")).alias("match_text")
-    ).select("*", match_priority("match_text", rule_list).alias("rule_priority"))
-    label = rule_label("rule_priority", rule_list)
-    return out.select("*", label["category"].alias("category"), label["subcategory"].alias("subcategory"))
+    out = df.select("*", match_text(F.col("partner_name"), F.col("booking_details")).alias("match_text"))
+    matched = out.select("*", matched_rule("match_text", rule_list).alias("_rule"))
+    label = rule_label(F.col("_rule"))
+    return matched.select(
+        "*",
+        F.col("_rule.priority").alias("rule_priority"),
+        label["category"].alias("category"),
+        label["subcategory"].alias("subcategory"),
+    ).drop("_rule")
 
 
 def transaction_type(category: Column, amount: Column) -> Column:

@@ -93,10 +93,14 @@ def file_inventory(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def missing_statements(files: DataFrame) -> DataFrame:
-    """Calendar months inside an account's delivered span that no read delivery covers."""
+    """Calendar months inside an account's delivered span that no read delivery covers.
+
+    A delivery whose period ends before it starts covers no month.
+    """
     current = current_deliveries(files).select("file_id")
     covered = (
-        files.join(current, "file_id", "left_semi")
+        files.where(month_of(F.col("period_start")) <= month_of(F.col("period_end")))
+        .join(current, "file_id", "left_semi")
         .select(
             "account_id",
             F.explode(
@@ -163,7 +167,8 @@ def replacement_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
             )
         ).alias("t"),
     ).select("new_file_id", F.col("t.file_id").alias("file_id"), F.col("t.is_old").alias("is_old"))
-    rows = distinct_lines(lines).select("file_id", "line_no", *_COMPARED)
+    compared = lines.join(tags.select("file_id").distinct(), "file_id", "left_semi")
+    rows = distinct_lines(compared).select("file_id", "line_no", *_COMPARED)
     tagged = rows.join(tags, "file_id")
     sides = tagged.groupBy("new_file_id", "line_no").agg(
         *[F.first(F.when(F.col("is_old"), F.struct(*_COMPARED)), ignorenulls=True).alias("old")],

@@ -1,13 +1,9 @@
 """From raw statement rows to the typed, categorised ledger.
 
-Statement rows are typed and categorised by a narrow projection, then landing
-copies of a (file_id, line_no) row are removed by an aggregate with a
-map-side partial step, so a heavily copied row collapses before it moves.
-The join to the current deliveries on file_id is planned by adaptive
-execution: a broadcast when the delivery list is small, a shuffle join with
-skewed partitions split otherwise. An account holding a malformed booking
-date is removed through an anti join with the (small, aggregated) list of
-rejected accounts.
+The deliveries that count are worked out first: current ones, of accounts
+without a malformed booking date. Statement rows are dealt out by delivery,
+joined to these, typed and categorised, and rid of landing copies, all on one
+partitioning.
 """
 
 from __future__ import annotations
@@ -58,37 +54,20 @@ def parse_dates(lines: DataFrame) -> DataFrame:
 _RAW = ["booking_date", "partner_name", "amount", "currency", "booking_details"]
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores by (file_id, line_no) when the input has fewer partitions than cores.
-
-    Typing and categorising are CPU work done in the scan stage; a small file
-    with a few row groups would otherwise leave most cores idle. Hashing on
-    the row key also places landing copies together, so the copy-removing
-    aggregate needs no further shuffle. Large inputs already have more
-    partitions than cores and are left as they are (their copies collapse in
-    a map-side partial aggregate instead).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "file_id", "line_no")
-    return df
-
-
 def typed_lines(
     lines: DataFrame, rules: DataFrame | list[Rule], keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per distinct (file_id, line_no): raw text plus parsed and categorised values.
 
-    Rows are typed and categorised first and landing copies removed after,
-    with the derived values as outputs of that aggregate. Report filters on
-    category or type then stop above the aggregate instead of being pushed
-    into the scan with a second copy of the rule matcher, so every row is
-    matched exactly once.
+    ``lines`` may carry further columns, named in ``keep``. Landing copies are
+    removed after typing, with the derived values as outputs of that aggregate:
+    report filters on category or type then stop above it instead of reaching
+    the scan with a second copy of the rule matcher.
     """
     status = date_status(F.col("booking_date"))
     day = F.when(status == "ok", date_value(F.col("booking_date")))
     amount = parse_amount(F.col("amount"))
-    typed = categorize(spread_small_input(lines), rules).select(
+    typed = categorize(lines, rules).select(
         "file_id",
         "line_no",
         *_RAW,
@@ -115,11 +94,26 @@ def current_rows(
 ) -> DataFrame:
     """Distinct typed rows of the deliveries the folders currently hold, with their account.
 
-    Without ``rules`` every row is left uncategorised (for checks that need
-    only dates and amounts).
+    Statement rows are dealt out by delivery, once: the join that drops replaced
+    and ignored deliveries, typing, and the removal of landing copies all use
+    that partitioning. Without ``rules`` every row is left uncategorised (for
+    checks that need only dates and amounts).
     """
     current = current_deliveries(files).select("file_id", "account_id")
-    return typed_lines(lines, rules if rules is not None else [], keep).join(current, "file_id")
+    return rows_of(lines, current, rules, keep)
+
+
+def rows_of(
+    lines: DataFrame, deliveries: DataFrame, rules: DataFrame | list[Rule] | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Distinct typed rows of the given deliveries (file_id, account_id)."""
+    columns = dict.fromkeys(["file_id", "line_no", *_RAW, *(c for c in keep if c in lines.columns)])
+    live = lines.select(*columns).repartition("file_id").join(deliveries, "file_id")
+    return typed_lines(live, rules if rules is not None else [], ("account_id", *keep))
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(date_status(F.col("booking_date")) == DATE_MALFORMED)
 
 
 def rejected_accounts(rows: DataFrame) -> DataFrame:
@@ -189,9 +183,10 @@ def build_ledger_parts(
     ``keep`` names extra columns to carry along: match_text, rule_priority or
     raw statement columns such as partner_iban.
     """
-    rows = current_rows(lines, files, rules, keep)
-    accepted = rows.join(rejected_account_ids(lines, files), "account_id", "left_anti")
-    return ledger_columns(accepted, keep), rejected_accounts(rows)
+    live = current_deliveries(files).select("file_id", "account_id")
+    accepted = live.join(rejected_account_ids(lines, files), "account_id", "left_anti")
+    rejected = rejected_accounts(current_rows(malformed_lines(lines), files))
+    return ledger_columns(rows_of(lines, accepted, rules, keep), keep), rejected
 
 
 def build_ledger(lines: DataFrame, files: DataFrame, rules: DataFrame | list[Rule]) -> DataFrame:
@@ -206,6 +201,11 @@ def categorize_lines(lines: DataFrame, rules: DataFrame | list[Rule]) -> DataFra
     )
 
 
+def suspicious_lines(lines: DataFrame) -> DataFrame:
+    """Rows with a date or amount that can't be read, found at the scan."""
+    return lines.where((date_status(F.col("booking_date")) != "ok") | ~amount_parsed(F.col("amount")))
+
+
 def validate_statement_lines(rows: DataFrame) -> DataFrame:
     """One row per current statement row and problem, naming it.
 

@@ -9,6 +9,7 @@ from kontobook.functions.text import strip_unicode
 from kontobook.operators.categorize import (
     Rule,
     match_priority,
+    matched_rule,
     rule_label,
     transaction_type,
     usable_rules,
@@ -81,8 +82,8 @@ def rule_change_impact(rules: DataFrame, ledger_with_rule: DataFrame, priority:
     remaining: list[Rule] = [r for r in usable_rules(rules) if r.priority != priority]
     affected = (
         ledger_with_rule.where(F.col("rule_priority") == priority)
-        .withColumn("_new_priority", match_priority("match_text", remaining))
-        .withColumn("_new", rule_label("_new_priority", remaining))
+        .withColumn("_rule", matched_rule("match_text", remaining))
+        .withColumn("_new", rule_label(F.col("_rule")))
     )
     new_type = transaction_type(F.col("_new.category"), F.col("amount"))
     out = affected.select(

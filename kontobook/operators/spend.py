@@ -19,7 +19,6 @@ from kontobook.functions.values import (
 )
 from kontobook.operators.periods import monthly_by_category_type
 from kontobook.schema import EXPENSE, MONEY, TOTAL
-from kontobook.sources.small import broadcast_if_small
 
 
 def expense_rows(ledger: DataFrame) -> DataFrame:
@@ -168,9 +167,9 @@ def share_of_total(df: DataFrame, value: str, keys: list[str], name: str = "pct"
 
 
 def attach_budgets(df: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Add ``budget``: the category's monthly limit, 0 when it has none (size-checked broadcast)."""
+    """Add ``budget``: the category's monthly limit, 0 when it has none."""
     limits = budgets.select("category", F.col("monthly_limit").cast(MONEY).alias("monthly_limit"))
-    joined = df.join(broadcast_if_small(limits), "category", "left")
+    joined = df.join(limits, "category", "left")
     return joined.withColumn(
         "budget", F.coalesce(F.col("monthly_limit"), F.lit(0).cast(MONEY)).cast(MONEY)
     ).drop("monthly_limit")

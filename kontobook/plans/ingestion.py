@@ -58,7 +58,7 @@ def categorize_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def rejected_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts left out of the ledger because a current row has a malformed date."""
     src = landing(spark, source_dir)
-    return led.rejected_accounts(led.current_rows(src.lines(), src.files()))
+    return led.rejected_accounts(led.current_rows(led.malformed_lines(src.lines()), src.files()))
 
 
 def validate_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def validate_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     Writes the quarantine table next to the stored ledger and returns it.
     """
     src = landing(spark, source_dir)
-    quarantine = led.validate_statement_lines(led.current_rows(src.lines(), src.files()))
+    quarantine = led.validate_statement_lines(led.current_rows(led.suspicious_lines(src.lines()), src.files()))
     path = store_path(spark, source_dir, "quarantine")
     write_table(quarantine, path)
     return spark.read.parquet(path)

@@ -14,6 +14,7 @@ from kontobook.operators.accounts import counterparty_clusters as clusters_of
 from kontobook.operators.ledger import categorize_lines
 from kontobook.plans.common import landing, ledger_of
 from kontobook.schema import UNCATEGORIZED
+from kontobook.sources.landing import Landing
 
 
 def top_income(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -178,21 +179,25 @@ def rule_change_impact(spark: SparkSession, source_dir: str, priority: int = 15)
     return rules.rule_change_impact(src.rules(), ledger, priority)
 
 
+def _reviewed(src: Landing) -> DataFrame:
+    return categorize_lines(reviews.reviewed_lines(src.lines(), src.reviews()), src.rules())
+
+
 def review_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
     src = landing(spark, source_dir)
-    return reviews.review_disagreements(categorize_lines(src.lines(), src.rules()), src.reviews())
+    return reviews.review_disagreements(_reviewed(src), src.reviews())
 
 
 def keyword_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     src = landing(spark, source_dir)
-    return reviews.keyword_suggestions(categorize_lines(src.lines(), src.rules()), src.reviews())
+    return reviews.keyword_suggestions(_reviewed(src), src.reviews())
 
 
 def learned_categorizer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted category for every ledger row the keyword rules leave uncategorised."""
     src = landing(spark, source_dir)
     ledger = ledger_of(spark, source_dir)
-    targets = ledger.where(ledger.category == UNCATEGORIZED).select("file_id", "line_no")
+    targets = ledger.where(ledger.category == UNCATEGORIZED)
     return reviews.learned_categorizer(src.lines(), src.reviews(), targets)
 
 

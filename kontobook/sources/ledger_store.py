@@ -15,12 +15,11 @@ from kontobook.schema import LEDGER_SCHEMA
 def write_partitioned_by_month(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``, one folder per year_month.
 
-    Rows are range-partitioned on (year_month, file_id, line_no) first, so a
-    month with very many rows is split across tasks instead of landing in one,
-    and each task writes files of only a few adjacent months.
+    Rows are gathered by month first, and months with very many rows are split
+    over several tasks, so that every task writes few files of a good size.
     """
     (
-        df.repartitionByRange("year_month", "file_id", "line_no")
+        df.hint("rebalance", "year_month")
         .write.mode("overwrite")
         .partitionBy("year_month")
         .parquet(path)

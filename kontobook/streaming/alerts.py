@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from kontobook.operators.categorize import Rule, usable_rules
 from kontobook.operators.spend import budget_variance
 from kontobook.schema import EXPENSE, MONEY
-from kontobook.sources.small import broadcast_if_small
 from kontobook.streaming.ingest import DELIVERY_SCHEMA, LedgerIngest
 
 
@@ -65,7 +64,7 @@ class BudgetAlerts(LedgerIngest):
         totals = live.join(spend, "file_id").groupBy(
             "account_id", "p_at", "p_file", "year_month", "category"
         ).agg(F.abs(F.sum("expense_sum")).alias("spent"))
-        over = totals.join(broadcast_if_small(self.budgets), "category").where(
+        over = totals.join(self.budgets, "category").where(
             F.col("spent") > F.col("budget")
         )
         first = over.groupBy("account_id", "year_month", "category").agg(
