@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontobook.functions.text import is_missing, null_tokens
+from kontobook.functions.text import is_missing, null_tokens, strip_unicode
 from kontobook.functions.values import (
     DATE_MALFORMED,
     DATE_MISSING,
@@ -23,6 +23,7 @@ from kontobook.functions.values import (
 )
 from kontobook.operators.categorize import Rule, categorize, transaction_type
 from kontobook.operators.deliveries import current_deliveries, distinct_lines
+from kontobook.schema import MONEY
 
 
 def parse_amounts(lines: DataFrame) -> DataFrame:
@@ -183,10 +184,60 @@ def build_ledger_parts(
     ``keep`` names extra columns to carry along: match_text, rule_priority or
     raw statement columns such as partner_iban.
     """
+    rejected = rejected_accounts(current_rows(malformed_lines(lines), files))
+    return ledger_columns(accepted_rows(lines, lines, files, rules, keep), keep), rejected
+
+
+def accepted_rows(
+    chosen: DataFrame,
+    lines: DataFrame,
+    files: DataFrame,
+    rules: DataFrame | list[Rule] | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """The ledger's rows among ``chosen``, with raw texts; ``lines`` are all rows, which tell what accounts count."""
     live = current_deliveries(files).select("file_id", "account_id")
     accepted = live.join(rejected_account_ids(lines, files), "account_id", "left_anti")
-    rejected = rejected_accounts(current_rows(malformed_lines(lines), files))
-    return ledger_columns(rows_of(lines, accepted, rules, keep), keep), rejected
+    return rows_of(chosen, accepted, rules, keep)
+
+
+# A sign, digits with or without '.' as thousands mark, a comma, one or two digits.
+_DECIMAL_COMMA = r"^[+-]?(?=([.]?[0-9]){0,16},)([0-9]*|[0-9]{1,3}([.][0-9]{3})+),[0-9]{1,2}\z"
+
+
+def decimal_comma_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(strip_unicode(F.col("amount")).rlike(_DECIMAL_COMMA))
+
+
+def misread_amounts(rows: DataFrame) -> DataFrame:
+    """Rows with a decimal comma whose amount, read with a thousands comma, isn't the one meant.
+
+    ``rows`` are accepted_rows of decimal_comma_lines.
+    """
+    digits = F.replace(strip_unicode(F.col("amount")), F.lit("."), F.lit(""))
+    meant = F.replace(digits, F.lit(","), F.lit(".")).cast(MONEY)
+    return rows.select(
+        "account_id",
+        "file_id",
+        "line_no",
+        "date",
+        null_tokens(F.col("partner_name")).alias("partner_name"),
+        F.col("amount").alias("amount_text"),
+        F.col("amount_value").alias("amount"),
+        meant.alias("meant_amount"),
+    ).where(F.col("amount") != F.col("meant_amount"))
+
+
+def overlap_free(ledger: DataFrame) -> DataFrame:
+    """Each distinct booking with ``copies``, the most rows that one delivery holds of it.
+
+    A booking that two exports hold once took place once; two equal bookings in
+    one export took place twice.
+    """
+    booking = ["account_id", "date", "partner_name", "amount", "currency", "booking_details"]
+    booking += ["category", "subcategory", "type", "year_month"]
+    by_delivery = ledger.groupBy(*booking, "file_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_delivery.groupBy(*booking).agg(F.max("n").alias("copies"))
 
 
 def build_ledger(lines: DataFrame, files: DataFrame, rules: DataFrame | list[Rule]) -> DataFrame:

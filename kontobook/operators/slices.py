@@ -36,3 +36,8 @@ def recent_months_slice(ledger: DataFrame, n: int = 12) -> DataFrame:
     """Rows of each account's last ``n`` observed months (months with any row)."""
     recent = recent_months(ledger, n).select("account_id", "year_month")
     return ledger.join(recent, ["account_id", "year_month"], "left_semi")
+
+
+def period_slice(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows whose ``year_month`` lies in a range of months, both ends included."""
+    return df.where(F.col("year_month").between(F.lit(first.replace(day=1)), F.lit(last.replace(day=1))))

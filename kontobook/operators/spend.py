@@ -17,6 +17,7 @@ from kontobook.functions.values import (
     share_pct,
     signed_euro_text,
 )
+from kontobook.operators.listings import category_summary
 from kontobook.operators.periods import monthly_by_category_type
 from kontobook.schema import EXPENSE, MONEY, TOTAL
 
@@ -173,3 +174,28 @@ def attach_budgets(df: DataFrame, budgets: DataFrame) -> DataFrame:
     return joined.withColumn(
         "budget", F.coalesce(F.col("monthly_limit"), F.lit(0).cast(MONEY)).cast(MONEY)
     ).drop("monthly_limit")
+
+
+def category_drilldown(ledger: DataFrame) -> DataFrame:
+    """Transactions of categories that have a subcategory split, with that split and the category's totals.
+
+    ``ledger`` is read three times and should be stored.
+    """
+    group = ["account_id", "year_month", "category"]
+    split = subcategory_spend(ledger).withColumnRenamed("spent", "subcategory_spent")
+    totals = category_summary(ledger).select(*group, F.col("n").alias("category_rows"), F.col("total").alias("category_total"))
+    totals = totals.join(split.select(*group).distinct(), group, "left_semi")
+    return ledger.join(totals, group).join(split, [*group, "subcategory"], "left").select(
+        *group,
+        "subcategory",
+        "subcategory_spent",
+        "pct_of_category",
+        "category_rows",
+        "category_total",
+        "file_id",
+        "line_no",
+        "date",
+        "partner_name",
+        "amount",
+        "booking_details",
+    )

@@ -8,13 +8,17 @@ return it read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kontobook.operators import deliveries as dlv
 from kontobook.operators import ledger as led
 from kontobook.operators import rules as rls
 from kontobook.operators.accounts import account_overview as overview_of
 from kontobook.plans.common import landing, ledger_and_rejected, ledger_of, store_path
+from kontobook.schema import LEDGER_COLUMNS
+from kontobook.session import cut_lineage
 from kontobook.sources.ledger_store import read_ledger, write_partitioned_by_month, write_table
+from kontobook.sources.statement_csv import list_statement_files, read_statement_folders
 
 
 def current_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,18 +82,52 @@ def validate_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return rls.validate_rules(landing(spark, source_dir).rules())
 
 
-def build_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_ledger(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the ledger, store it partitioned by month, store rejected accounts beside it.
 
-    A rerun replaces both stored tables. Returns the stored ledger.
+    A rerun replaces both stored tables. Returns the stored ledger. Without
+    ``output_dir`` each landing folder has a place of its own below the shared
+    checkpoint folder; runs at the same time need different places.
     """
     ledger, rejected = ledger_and_rejected(spark, source_dir)
-    ledger_path = store_path(spark, source_dir, "ledger")
+    ledger_path = f"{output_dir.rstrip('/')}/ledger" if output_dir else store_path(spark, source_dir, "ledger")
     write_partitioned_by_month(ledger, ledger_path)
-    write_table(rejected, store_path(spark, source_dir, "rejected_accounts"))
+    write_table(rejected, f"{ledger_path.removesuffix('/ledger')}/rejected_accounts")
     return read_ledger(spark, ledger_path)
 
 
+def ledger_from_folders(spark: SparkSession, root: str, rules: DataFrame, output_dir: str) -> DataFrame:
+    """The ledger straight from account folders of CSV files, stored like build_ledger's.
+
+    Rows are known by account, file name and position in the file. Files are
+    parsed once; what was read is kept in the shared checkpoint folder while
+    accounts with a malformed date are found.
+    """
+    files = cut_lineage(list_statement_files(spark, root))
+    lines = cut_lineage(read_statement_folders(root, files).drop("headers", "account_id"))
+    accounts = files.select("file_id", "account_id")
+    rejected = led.rejected_accounts(led.rows_of(led.malformed_lines(lines), accounts, None))
+    accepted = accounts.join(rejected, "account_id", "left_anti")
+    ledger = led.ledger_columns(led.rows_of(lines, accepted, rules)).join(files.select("file_id", "file_name"), "file_id")
+    columns = [c for c in LEDGER_COLUMNS if c not in ("account_id", "file_id", "line_no")]
+    ledger = ledger.select("account_id", "file_name", F.col("line_no").alias("row_no"), *columns)
+    path = f"{output_dir.rstrip('/')}/ledger"
+    write_partitioned_by_month(ledger, path)
+    write_table(rejected, f"{output_dir.rstrip('/')}/rejected_accounts")
+    return spark.read.schema(ledger.schema).parquet(path).select(*ledger.columns)
+
+
+def misread_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger rows whose amount was written with a decimal comma, with the amount that was meant."""
+    src = landing(spark, source_dir)
+    return led.misread_amounts(led.accepted_rows(led.decimal_comma_lines(src.lines()), src.lines(), src.files()))
+
+
+def overlap_free_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger with each booking once, however many overlapping exports hold it."""
+    return led.overlap_free(ledger_of(spark, source_dir))
+
+
 def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read deliveries that landed more than a month after their period."""
     src = landing(spark, source_dir)

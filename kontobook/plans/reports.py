@@ -14,6 +14,7 @@ from kontobook.operators.accounts import counterparty_clusters as clusters_of
 from kontobook.operators.ledger import categorize_lines
 from kontobook.plans.common import landing, ledger_of
 from kontobook.schema import UNCATEGORIZED
+from kontobook.session import cut_lineage
 from kontobook.sources.landing import Landing
 
 
@@ -201,6 +202,11 @@ def learned_categorizer(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.learned_categorizer(src.lines(), src.reviews(), targets)
 
 
+def category_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions of two-level categories with the subcategory split of their spending."""
+    return spend.category_drilldown(cut_lineage(ledger_of(spark, source_dir)))
+
+
 def recurring_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counterparties paid in three or more consecutive calendar months, per account."""
     return partners.recurring_payments(ledger_of(spark, source_dir))

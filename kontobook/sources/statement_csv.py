@@ -7,8 +7,7 @@ table says which files are current, so the reader needs no folder listing:
 a Spark job over the delivery rows opens each file on an executor through
 PyArrow's filesystem layer (local, HDFS, S3, ...), detects its encoding from
 its bytes, parses it with Python's csv module and emits one row per data row
-with the standard fields matched by header name. Files are spread over tasks
-by the delivery table's partitioning, so no file passes through the driver.
+with the standard fields matched by header name.
 Spark's own file sources skip names starting with '_', which are valid
 statement names here; this reader opens them like any other.
 """
@@ -22,11 +21,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kontobook.schema import HEADER_TO_COLUMN, NULL_TOKENS, STANDARD_HEADERS
+from kontobook.schema import HEADER_TO_COLUMN, NULL_TOKENS, STANDARD_HEADERS, STATEMENT_SUFFIX
 
 RAW_ROW_SCHEMA = T.StructType(
     [
@@ -84,48 +83,87 @@ def parse_statement(text: str) -> tuple[list[str], list[dict[str, str | None]]]:
     return header, rows
 
 
-def _open_and_parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _open(path: str):
     from pyarrow import fs
 
+    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    return filesystem.open_input_stream(inner)
+
+
+def _open_and_parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each file on their own, so that a task holds one file at a time."""
     for batch in batches:
-        out = []
-        for account_id, file_id, path in zip(batch["account_id"], batch["file_id"], batch["path"]):
-            filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (
-                fs.LocalFileSystem(), path
-            )
-            with filesystem.open_input_stream(inner) as stream:
+        for file in batch.itertuples():
+            with _open(file.path) as stream:
                 header, rows = parse_statement(decode_statement(stream.read()))
-            for line_no, row in enumerate(rows, start=1):
-                out.append({"account_id": account_id, "file_id": file_id, "line_no": line_no,
-                            **row, "headers": header})
-        yield pd.DataFrame(out, columns=_OUTPUT_COLUMNS)
+            if rows:
+                out = pd.DataFrame(rows)
+                out["line_no"] = range(1, len(rows) + 1)
+                out["headers"] = [header] * len(rows)
+                yield out.assign(account_id=file.account_id, file_id=file.file_id)[_OUTPUT_COLUMNS]
+
+
+def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Header names from the beginning of each file; the names themselves are plain ASCII."""
+    for batch in batches:
+        for path in batch["path"]:
+            with _open(path) as stream:
+                start = stream.read(1 << 16)
+            wide = start[:2] in (b"\xff\xfe", b"\xfe\xff")
+            text = start[: len(start) // 2 * 2].decode("utf-16", "replace") if wide else start.decode("latin-1")
+            yield pd.DataFrame({"headers": [next(csv.reader(io.StringIO(text.removeprefix("ï»¿"), newline="")), [])]})
 
 
-def read_statement_folders(root: str, deliveries: DataFrame) -> DataFrame:
+def read_statement_folders(root: str, deliveries: DataFrame, files_per_task: int = 100) -> DataFrame:
     """Raw text rows of every delivered file ``root/<account_id>/<file_name>``.
 
     ``deliveries`` holds (account_id, file_id, file_name) of the files to read,
-    normally current_deliveries. Raises when a standard header is absent from
-    every file, since the ledger could not be built.
+    normally current_deliveries. Files are spread over tasks by their number,
+    whatever the delivery table's partitioning. Raises when a standard header is
+    absent from every file, since the ledger could not be built; a file without
+    data rows counts with its headers. No files give no rows.
     """
-    paths = deliveries.select(
-        "account_id",
-        "file_id",
-        F.concat_ws("/", F.lit(root.rstrip("/")), F.col("account_id").cast("string"), "file_name").alias(
-            "path"
-        ),
-    )
-    rows = paths.mapInPandas(_open_and_parse, RAW_ROW_SCHEMA)
-    return rows
+    tasks = max(deliveries.sparkSession.sparkContext.defaultParallelism, -(-deliveries.count() // files_per_task))
+    path = F.concat_ws("/", F.lit(root.rstrip("/")), F.col("account_id").cast("string"), "file_name")
+    paths = deliveries.select("account_id", "file_id", path.alias("path")).repartition(tasks, "file_id")
+    check_standard_headers(paths.select("path").mapInPandas(_read_headers, "headers array<string>"))
+    return paths.mapInPandas(_open_and_parse, RAW_ROW_SCHEMA)
+
+
+def list_statement_files(spark: SparkSession, root: str) -> DataFrame:
+    """(account_id, file_name, file_id) of every '.csv' file in the account folders below ``root``.
+
+    The driver lists the account folders, executors the files in them. Names
+    that begin with '_' count, which Spark's own listing would skip. ``file_id``
+    is a hash of the other two.
+    """
+    from pyarrow import fs
+
+    def split(path: str):
+        return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+
+    def names(path: str, kind: fs.FileType) -> list[str]:
+        filesystem, inner = split(path)
+        return [f.base_name for f in filesystem.get_file_info(fs.FileSelector(inner)) if f.type == kind]
+
+    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for account in batch["account"]:
+                found = [n for n in names(f"{root}/{account}", fs.FileType.File) if n.endswith(STATEMENT_SUFFIX)]
+                yield pd.DataFrame({"account_id": int(account), "file_name": found}).astype({"account_id": "int64"})
+
+    root = root.rstrip("/")
+    accounts = [(n,) for n in names(root, fs.FileType.Directory) if n.isdigit()]
+    listed = spark.createDataFrame(accounts, "account string").mapInPandas(files, "account_id long, file_name string")
+    return listed.withColumn("file_id", F.xxhash64("account_id", "file_name"))
 
 
 def check_standard_headers(rows: DataFrame) -> None:
-    """Fail when a standard header appears in no file at all."""
-    seen = rows.select(F.explode(F.array_distinct("headers")).alias("h")).where(
-        F.col("h").isin(*STANDARD_HEADERS)
-    ).distinct().collect()
-    missing = set(STANDARD_HEADERS) - {r.h for r in seen}
-    if missing:
+    """Fail when there are files and a standard header appears in none of them."""
+    seen = rows.select(F.explode(F.array_append("headers", F.lit(None))).alias("h")).distinct()
+    seen = {r.h for r in seen.where(F.col("h").isNull() | F.col("h").isin(*STANDARD_HEADERS)).collect()}
+    missing = set(STANDARD_HEADERS) - seen
+    if seen and missing:
         raise ValueError(f"standard headers absent from every file: {sorted(missing)}")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kontobook.operators.categorize import Rule, usable_rules
 from kontobook.operators.spend import budget_variance
 from kontobook.schema import EXPENSE, MONEY
-from kontobook.streaming.ingest import DELIVERY_SCHEMA, LedgerIngest
+from kontobook.streaming.ingest import DELIVERY_SCHEMA, LedgerIngest, read_ingested_ledger, read_state
 
 
 class BudgetAlerts(LedgerIngest):
@@ -43,8 +43,8 @@ class BudgetAlerts(LedgerIngest):
         )
         sums.write.mode("overwrite").parquet(self._path("delivery_spend", batch_id))
 
-        log = self._read_upto(spark, "deliveries", batch_id).drop("batch")
-        points = spark.read.parquet(self._path("deliveries", batch_id)).select(
+        log = self._read_upto(spark, "deliveries", batch_id)
+        points = log.where(F.col("batch") == batch_id).select(
             "account_id", F.col("received_at").alias("p_at"), F.col("file_id").alias("p_file")
         )
         seen = log.join(points, "account_id").where(
@@ -103,11 +103,10 @@ def start_budget_alerts(
 
 def read_budget_alerts(spark: SparkSession, state_dir: str, budgets: DataFrame) -> DataFrame:
     """Triples over budget in the final ledger, with their first alert time, spent and budget."""
-    handler = LedgerIngest(None, [], state_dir)
-    ledger = handler.ledger_at(spark, handler.last_batch(spark))
+    ledger = read_ingested_ledger(spark, state_dir)
     final = budget_variance(ledger, budgets).where(F.col("over_budget"))
     alerts = (
-        spark.read.parquet(f"{state_dir.rstrip('/')}/alerts")
+        read_state(spark, state_dir, "alerts")
         .groupBy("account_id", "year_month", "category")
         .agg(F.min("alerted_at").alias("alerted_at"))
     )

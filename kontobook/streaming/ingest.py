@@ -35,9 +35,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kontobook.operators.categorize import Rule, usable_rules
 from kontobook.operators.deliveries import is_statement_name
-from kontobook.operators.ledger import ledger_columns, typed_lines
+from kontobook.operators.ledger import ledger_columns, rows_of
 from kontobook.operators.summaries import monthly_summary
-from kontobook.schema import LEDGER_COLUMNS
+from kontobook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -53,6 +53,23 @@ DELIVERY_SCHEMA = T.StructType(
 )
 
 
+#: Schemas of the stored tables, which may hold no rows at first. Their batch folders add ``batch``.
+STATE_SCHEMAS = {
+    "rows": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields),
+    "deliveries": "file_id long, account_id long, file_name string, received_at timestamp, malformed_rows long",
+    "live": "file_id long, account_id long",
+    "touched": "account_id long",
+    "summary": "account_id long, year_month date, income decimal(38,2), expenses decimal(38,2), "
+    "net_savings decimal(38,2), savings_rate double",
+    "delivery_spend": "file_id long, year_month date, category string, expense_sum decimal(38,2)",
+    "alerts": "account_id long, year_month date, category string, alerted_at timestamp",
+}
+
+
+def read_state(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(f"{STATE_SCHEMAS[table]}, batch int").parquet(f"{state_dir.rstrip('/')}/{table}")
+
+
 def _live(delivery_log: DataFrame) -> DataFrame:
     """(file_id, account_id) of live deliveries: latest per name, accounts without malformed dates."""
     latest = delivery_log.groupBy("account_id", "file_name").agg(
@@ -83,9 +100,7 @@ class LedgerIngest:
         batch = deliveries.where(is_statement_name("file_name")).select(
             "file_id", "account_id", "file_name", "received_at"
         )
-        rows = typed_lines(
-            self.lines.join(batch.select("file_id"), "file_id", "left_semi"), self.rules
-        ).join(batch.select("file_id", "account_id"), "file_id")
+        rows = rows_of(self.lines, batch.select("file_id", "account_id"), self.rules)
         rows_path = self._path("rows", batch_id)
         ledger_columns(rows).write.mode("overwrite").partitionBy("year_month").parquet(rows_path)
 
@@ -108,15 +123,15 @@ class LedgerIngest:
 
     def _read_upto(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
         """All batches of a stored table up to ``batch_id`` (pruned on the batch folder)."""
-        return spark.read.parquet(f"{self.state}/{table}").where(F.col("batch") <= batch_id)
+        return read_state(spark, self.state, table).where(F.col("batch") <= batch_id)
 
     def last_batch(self, spark: SparkSession) -> int | None:
         """Id of the last batch whose live set was written."""
-        return spark.read.parquet(f"{self.state}/live").agg(F.max("batch")).first()[0]
+        return read_state(spark, self.state, "deliveries").agg(F.max("batch")).first()[0]
 
     def ledger_at(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The ledger after ``batch_id``: stored rows of deliveries live at that batch."""
-        live = spark.read.parquet(self._path("live", batch_id)).select("file_id")
+        live = read_state(spark, self.state, "live").where(F.col("batch") == batch_id).select("file_id")
         rows = self._read_upto(spark, "rows", batch_id)
         return rows.join(live, "file_id", "left_semi").select(*LEDGER_COLUMNS)
 
@@ -150,16 +165,16 @@ def start_ingest(
 def read_ingested_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored ledger as of the last batch."""
     handler = LedgerIngest(None, [], state_dir)
-    return handler.ledger_at(spark, handler.last_batch(spark))
+    last = handler.last_batch(spark)
+    return handler.ledger_at(spark, -1 if last is None else last)
 
 
 def read_live_summary(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained monthly summary: each account's rows from the last batch that touched it."""
-    state = state_dir.rstrip("/")
     latest = (
-        spark.read.parquet(f"{state}/touched").groupBy("account_id").agg(F.max("batch").alias("batch"))
+        read_state(spark, state_dir, "touched").groupBy("account_id").agg(F.max("batch").alias("batch"))
     )
-    summaries = spark.read.parquet(f"{state}/summary")
+    summaries = read_state(spark, state_dir, "summary")
     return summaries.join(latest, ["account_id", "batch"], "left_semi").select(
         "account_id", "year_month", "income", "expenses", "net_savings", "savings_rate"
     )
