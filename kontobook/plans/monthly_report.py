@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontobook.operators import listings, partners, periods, spend, summaries, trends
@@ -18,8 +19,8 @@ from kontobook.sources.ledger_store import read_ledger, write_partitioned_by_mon
 
 Report = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Report name -> how it is computed from (stored ledger, budgets).
-REPORTS: dict[str, Report] = {
+# Report name -> how it is computed from (monthly totals, budgets). These reports need sums only.
+FROM_TOTALS: dict[str, Report] = {
     "list_months": lambda led, b: periods.list_months(led),
     "list_categories": lambda led, b: periods.list_categories(led),
     "monthly_summary": lambda led, b: summaries.monthly_summary(led),
@@ -34,6 +35,10 @@ REPORTS: dict[str, Report] = {
     "monthly_spend": lambda led, b: trends.monthly_spend(led),
     "rolling_spend": lambda led, b: trends.rolling_spend(led),
     "income_vs_expenses": lambda led, b: trends.income_vs_expenses(led),
+}
+
+# Report name -> how it is computed from (stored ledger, budgets).
+FROM_ROWS: dict[str, Report] = {
     "top_income": lambda led, b: listings.top_income(led),
     "top_expenses": lambda led, b: listings.top_expenses(led),
     "cash_withdrawals": lambda led, b: listings.cash_withdrawals(led),
@@ -54,6 +59,13 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
+def monthly_totals(ledger: DataFrame) -> DataFrame:
+    """Amounts summed per account, month, category and type, in the ledger's columns."""
+    return ledger.groupBy("account_id", "year_month", "category", "subcategory", "type").agg(
+        F.sum("amount").alias("amount")
+    )
+
+
 def monthly_report_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ledger, write every report below ``output_dir``; return (report, path, rows)."""
     out = (output_dir or store_path(spark, source_dir, "reports")).rstrip("/")
@@ -64,8 +76,10 @@ def monthly_report_job(spark: SparkSession, source_dir: str, output_dir: str | N
     stored = read_ledger(spark, ledger_path)
     budgets = landing(spark, source_dir).budgets()
     status = []
-    for name, make in REPORTS.items():
+    write_table(monthly_totals(stored), f"{out}/monthly_totals")
+    totals = spark.read.parquet(f"{out}/monthly_totals")
+    for name, make in (FROM_TOTALS | FROM_ROWS).items():
         path = f"{out}/{name}"
-        write_table(make(stored, budgets), path)
+        write_table(make(totals if name in FROM_TOTALS else stored, budgets), path)
         status.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(status, STATUS_SCHEMA)

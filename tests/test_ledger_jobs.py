@@ -11,6 +11,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from compare import rows_equal
 from kontobook.functions.values import amount_parsed, parse_amount
 from kontobook.operators import ledger as led
 from kontobook.operators.accounts import counterparty_clusters
@@ -18,9 +19,11 @@ from kontobook.operators.categorize import Rule, match_priority
 from kontobook.operators.deliveries import missing_statements
 from kontobook.operators.spend import category_drilldown
 from kontobook.plans.ingestion import ledger_from_folders
+from kontobook.plans.monthly_report import FROM_ROWS, FROM_TOTALS, monthly_report_job
 from kontobook.plans.stored_reports import range_reports
 from kontobook.sources.ledger_store import read_ledger, write_partitioned_by_month
 from kontobook.sources.statement_csv import read_statement_folders
+from kontobook.streaming.alerts import first_alerts
 from kontobook.streaming.ingest import read_ingested_ledger, read_live_summary, start_ingest
 from landing_rows import budgets_frame, files_frame, lines_frame, rules_frame
 
@@ -153,3 +156,35 @@ def test_stream_whose_first_batch_stores_nothing(spark, tmp_path):
         files_frame(spark, [file]).coalesce(1).write.mode("append").parquet(landing)
         start_ingest(spark, landing, lines, rules_frame(spark, RULES), state, progress).awaitTermination()
         assert read_ingested_ledger(spark, state).count() == read_live_summary(spark, state).count() == number
+
+
+def test_budget_alerts_follow_every_delivery(spark):
+    log = [  # account, file name, delivery, day it arrived, malformed rows
+        (1, "a", 1, 1, 0), (1, "b", 2, 2, 0), (1, "b", 3, 3, 0), (1, "c", 4, 4, 0),
+        (2, "a", 5, 1, 1), (2, "b", 6, 2, 0), (2, "a", 7, 5, 0),
+        (3, "a", 8, 1, 1), (3, "b", 9, 2, 0),
+    ]
+    spent = {1: 60, 2: 50, 3: 10, 4: 40, 5: 10, 6: 150, 7: 10, 8: 10, 9: 150}
+    month = dt.date(2025, 1, 1)
+    deliveries = spark.createDataFrame(
+        [(a, n, f, dt.datetime(2025, 2, d), m) for a, n, f, d, m in log],
+        "account_id long, file_name string, file_id long, received_at timestamp, malformed_rows long",
+    )
+    sums = spark.createDataFrame([(f, month, "Food", D(-s)) for f, s in spent.items()],
+                                 "file_id long, year_month date, category string, expense_sum decimal(18,2)")
+    budgets = spark.createDataFrame([("Food", D(100))], "category string, budget decimal(18,2)")
+    found = {r.account_id: r.alerted_at.day for r in first_alerts(deliveries, sums, budgets).collect()}
+    # Account 1 is over budget with its second delivery; 2 once its malformed file is replaced; 3 never counts.
+    assert found == {1: 2, 2: 5}
+
+
+def test_report_job_stores_every_report(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    status = {r.report: r for r in monthly_report_job(spark, source, str(tmp_path)).collect()}
+    assert set(status) == set(FROM_TOTALS | FROM_ROWS)
+    stored = read_ledger(spark, f"{tmp_path}/ledger")
+    for name in ("monthly_summary", "list_months", "ytd_by_category", "top_expenses"):
+        direct = {**FROM_TOTALS, **FROM_ROWS}[name](stored, None)
+        report = spark.read.parquet(status[name].path)
+        ok, message = rows_equal(report.collect(), direct.collect(), direct.columns)
+        assert ok and status[name].rows == report.count(), (name, message)
