@@ -202,6 +202,11 @@ def learned_categorizer(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.learned_categorizer(src.lines(), src.reviews(), targets)
 
 
+def spending_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast spending per account and category, beside what was spent in recent months."""
+    return trends.spending_forecast(ledger_of(spark, source_dir))
+
+
 def category_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions of two-level categories with the subcategory split of their spending."""
     return spend.category_drilldown(cut_lineage(ledger_of(spark, source_dir)))
