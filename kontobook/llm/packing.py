@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,36 +19,48 @@ from tokenizers import Tokenizer
 PIECES = "id {}, start long, length long, doc_tokens long, sequence_id long, offset long, loss_tokens long, ids binary"
 
 
-#: A word and the punctuation after it, which is a token stretch of its own.
-_PUNCTUATED = re.compile(rb"([A-Za-z]+)([,.;:!?*$%&#]+)")
+#: A word and the punctuation after it, which the tokenizer takes apart.
+_PUNCTUATED = re.compile(r"([^\W\d_]+)([,.;:!?*$%&#]+)")
+#: Byte-level vocabularies write a byte as its Latin-1 character, or from 256 on if that isn't printable.
+_PRINTED = [b for b in range(256) if chr(b).isprintable() and b != 32]
+_BYTES = {b: chr(b) for b in _PRINTED} | {
+    b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTED)
+}
 
 
 class WordIds(dict):
     """Token ids (little-endian, 32 bits each) of stretches of text between white space.
 
     The tokenizer drops white space and merges nothing across it, so a text's
-    ids are those of its stretches in turn. Frequent ones are looked up;
-    the table is emptied when it reaches ``most`` entries.
+    ids are those of its stretches in turn. Stretches met lately are looked up:
+    the newest ``most`` and, until these are full again, the ones before them.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
+    def __init__(self, path: str, most: int = 500_000) -> None:
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.model = self.tokenizer.model
+        self.model, self.older = self.tokenizer.model, {}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        if word.isascii() and word.isalpha():
-            ids = [t.id for t in self.model.tokenize(word.decode().lower())]
-            found = np.array(ids, dtype="<u4").tobytes()
-        elif ends := _PUNCTUATED.fullmatch(word):
-            found = self[ends[1]] + self[ends[2]]
-        else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            found = np.array(ids, dtype="<u4").tobytes()
+        found = self.older.get(word)
+        if found is None:
+            found = self._ids(word.decode())
         self[word] = found
         return found
 
+    def _ids(self, text: str) -> bytes:
+        lower = text.lower() if text.isascii() else "".join(map(str.lower, text))
+        if lower.isalpha() and unicodedata.is_normalized("NFC", text):
+            tokens = self.model.tokenize("".join(map(_BYTES.__getitem__, lower.encode())))
+            ids = [t.id for t in tokens]
+        elif ends := _PUNCTUATED.fullmatch(text):
+            return self[ends[1].encode()] + self[ends[2].encode()]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
@@ -137,7 +151,7 @@ def pack_examples(
     max_segments: int = 256,
     max_loss_tokens: int | None = None,
     end_id: int = 2,
-    pool_tokens: int = 1 << 20,
+    pool_tokens: int = 1 << 19,
 ) -> DataFrame:
     """Pieces of all examples, each with its sequence and place.
 
