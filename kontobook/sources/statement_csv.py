@@ -17,7 +17,7 @@ from __future__ import annotations
 import csv
 import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -83,35 +83,44 @@ def parse_statement(text: str) -> tuple[list[str], list[dict[str, str | None]]]:
     return header, rows
 
 
-def _open(path: str):
+def _folder(root: str) -> tuple:
+    """The file system that holds ``root``, and the folder's path there."""
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    return filesystem.open_input_stream(inner)
+    return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
 
 
-def _open_and_parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of each file on their own, so that a task holds one file at a time."""
-    for batch in batches:
-        for file in batch.itertuples():
-            with _open(file.path) as stream:
-                header, rows = parse_statement(decode_statement(stream.read()))
-            if rows:
-                out = pd.DataFrame(rows)
-                out["line_no"] = range(1, len(rows) + 1)
-                out["headers"] = [header] * len(rows)
-                yield out.assign(account_id=file.account_id, file_id=file.file_id)[_OUTPUT_COLUMNS]
-
-
-def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Header names from the beginning of each file; the names themselves are plain ASCII."""
-    for batch in batches:
-        for path in batch["path"]:
-            with _open(path) as stream:
-                start = stream.read(1 << 16)
-            wide = start[:2] in (b"\xff\xfe", b"\xfe\xff")
-            text = start[: len(start) // 2 * 2].decode("utf-16", "replace") if wide else start.decode("latin-1")
-            yield pd.DataFrame({"headers": [next(csv.reader(io.StringIO(text.removeprefix("ï»¿"), newline="")), [])]})
+def _parser(root: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The rows of each file on their own, so that a task holds one file at a time."""
+        filesystem, folder = _folder(root)
+        for batch in batches:
+            for file in batch.itertuples():
+                with filesystem.open_input_stream(f"{folder}/{file.path}") as stream:
+                    header, rows = parse_statement(decode_statement(stream.read()))
+                if rows:
+                    out = pd.DataFrame(rows)
+                    out["line_no"] = range(1, len(rows) + 1)
+                    out["headers"] = [header] * len(rows)
+                    yield out.assign(account_id=file.account_id, file_id=file.file_id)[_OUTPUT_COLUMNS]
+
+    return parse
+
+
+def _header_reader(root: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Header names from the beginning of each file; the names themselves are plain ASCII."""
+        filesystem, folder = _folder(root)
+        for batch in batches:
+            for path in batch["path"]:
+                with filesystem.open_input_stream(f"{folder}/{path}") as stream:
+                    start = stream.read(1 << 16)
+                wide = start[:2] in (b"\xff\xfe", b"\xfe\xff")
+                text = start[: len(start) // 2 * 2].decode("utf-16", "replace") if wide else start.decode("latin-1")
+                header = next(csv.reader(io.StringIO(text.removeprefix("ï»¿"), newline="")), [])
+                yield pd.DataFrame({"headers": [header]})
+
+    return read
 
 
 def read_statement_folders(root: str, deliveries: DataFrame, files_per_task: int = 100) -> DataFrame:
@@ -124,10 +133,11 @@ def read_statement_folders(root: str, deliveries: DataFrame, files_per_task: int
     data rows counts with its headers. No files give no rows.
     """
     tasks = max(deliveries.sparkSession.sparkContext.defaultParallelism, -(-deliveries.count() // files_per_task))
-    path = F.concat_ws("/", F.lit(root.rstrip("/")), F.col("account_id").cast("string"), "file_name")
+    root = root.rstrip("/")
+    path = F.concat_ws("/", F.col("account_id").cast("string"), "file_name")
     paths = deliveries.select("account_id", "file_id", path.alias("path")).repartition(tasks, "file_id")
-    check_standard_headers(paths.select("path").mapInPandas(_read_headers, "headers array<string>"))
-    return paths.mapInPandas(_open_and_parse, RAW_ROW_SCHEMA)
+    check_standard_headers(paths.select("path").mapInPandas(_header_reader(root), "headers array<string>"))
+    return paths.mapInPandas(_parser(root), RAW_ROW_SCHEMA)
 
 
 def list_statement_files(spark: SparkSession, root: str) -> DataFrame:
@@ -139,12 +149,9 @@ def list_statement_files(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyarrow import fs
 
-    def split(path: str):
-        return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-
     def names(path: str, kind: fs.FileType) -> list[str]:
-        filesystem, inner = split(path)
-        return [f.base_name for f in filesystem.get_file_info(fs.FileSelector(inner)) if f.type == kind]
+        filesystem, folder = _folder(path)
+        return [f.base_name for f in filesystem.get_file_info(fs.FileSelector(folder)) if f.type == kind]
 
     def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
