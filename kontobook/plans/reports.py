@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontobook.operators import listings, partners, periods, reviews, rules, spend, summaries, trends
+from kontobook.operators import listings, partners, periods, restated, reviews, rules, spend, summaries, trends
 from kontobook.operators.accounts import counterparty_clusters as clusters_of
 from kontobook.operators.ledger import categorize_lines
 from kontobook.plans.common import landing, ledger_of
@@ -202,6 +202,12 @@ def learned_categorizer(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.learned_categorizer(src.lines(), src.reviews(), targets)
 
 
+def restated_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account-months whose figures changed after their report was issued."""
+    src = landing(spark, source_dir)
+    return restated.restated_reports(src.lines(), src.files(), src.rules())
+
+
 def spending_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast spending per account and category, beside what was spent in recent months."""
     return trends.spending_forecast(ledger_of(spark, source_dir))

@@ -17,6 +17,7 @@ from kontobook.operators import ledger as led
 from kontobook.operators.accounts import counterparty_clusters
 from kontobook.operators.categorize import Rule, match_priority
 from kontobook.operators.deliveries import missing_statements
+from kontobook.operators.restated import restated_reports
 from kontobook.operators.spend import category_drilldown
 from kontobook.plans.ingestion import ledger_from_folders
 from kontobook.plans.monthly_report import FROM_ROWS, FROM_TOTALS, monthly_report_job
@@ -188,3 +189,24 @@ def test_report_job_stores_every_report(spark, data_dir, tmp_path):
         report = spark.read.parquet(status[name].path)
         ok, message = rows_equal(report.collect(), direct.collect(), direct.columns)
         assert ok and status[name].rows == report.count(), (name, message)
+
+
+def test_restated_reports_match_ledgers_of_both_dates(spark):
+    lines = lines_frame(spark, [
+        (1, 1, "05.01.2025", "Payroll", "100.00", "EUR", None),
+        (2, 1, "05.01.2025", "Payroll", "120.00", "EUR", None),   # replaces file 1 in time
+        (3, 1, "06.01.2025", "City Mart", "-7.00", "EUR", None),  # late
+        (4, 1, "05.02.2025", "Payroll", "50.00", "EUR", None),
+        (5, 1, "05.02.2025", "Payroll", "50.00", "EUR", None),    # replaces file 4 late, with equal figures
+        (6, 1, "07.01.2025", "Kiosk", "-1.00", "EUR", None),
+        (7, 1, "31.02.2025", "Kiosk", "-1.00", "EUR", None),      # rejects account 2 later
+    ])
+    at = [dt.datetime(2025, m, d) for m, d in ((2, 1), (2, 20), (3, 1), (3, 2), (4, 9), (2, 1), (6, 1))]
+    owners = [(1, "a.csv"), (1, "a.csv"), (1, "b.csv"), (1, "c.csv"), (1, "c.csv"), (2, "a.csv"), (2, "b.csv")]
+    files = files_frame(spark, [(i + 1, *o, t) for i, (o, t) in enumerate(zip(owners, at))])
+    rules = rules_frame(spark, RULES)
+    found = {(r.account_id, r.year_month.month): tuple(r)[2:] for r in restated_reports(lines, files, rules).collect()}
+    assert found == {
+        (1, 1): (D("120.00"), D("0.00"), D("120.00"), D("7.00")),
+        (2, 1): (D("0.00"), D("1.00"), None, None),
+    }
