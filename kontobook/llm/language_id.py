@@ -72,20 +72,20 @@ def fit_filters(
     probes: int = 3,
     size_bits: int = 20,
 ) -> LanguageFilters:
-    """Learns the filters from at most ``sample_docs`` labelled documents.
+    """Learns the filters from at most ``sample_docs`` different labelled texts.
 
-    The sample is the documents with the smallest hashes of their text, so it is
-    the same on every run. N-grams are counted per language on the executors; a
-    language holds an n-gram that makes up at least ``per_million`` millionths
-    of its n-grams. Null labels and null texts teach nothing.
+    The sample is the texts with the smallest hashes, so it is the same on every
+    run, and a text with many copies counts once for each of its labels. N-grams
+    are counted per language on the executors; a language holds an n-gram that
+    makes up at least ``per_million`` millionths of its n-grams. Null labels and
+    null texts teach nothing.
     """
-    sample = (
-        docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-        .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-        .withColumn("order", F.xxhash64("text"))
-        .orderBy("order", "lang")
-        .limit(sample_docs)
+    labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")
     )
+    # The hashes alone are sorted; only the sample's texts are moved.
+    last = labelled.select("hash").distinct().orderBy("hash").limit(sample_docs).agg(F.max("hash")).first()[0]
+    sample = labelled.where(F.col("hash") <= F.lit(last)).dropDuplicates(["lang", "hash"])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
