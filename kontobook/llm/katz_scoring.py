@@ -296,30 +296,41 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
                 # Documents are numbered anew in each row, which keeps the numbers short.
                 present = np.flatnonzero(np.bincount(owner[at], minlength=len(ids)))
                 number = np.searchsorted(present, owner[at]).astype(np.int32)
-                yield _row(part, {"ids": ids[present], "pairs": pairs[at], "owner": number})
+                yield _row(part, {"block": ids[:1], "ids": ids[present], "pairs": pairs[at], "owner": number})
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        model, found = shared.value, []
+        """For each row that asks, the sums of its documents, still in lists."""
+        model, sums = shared.value, []
         part = _StoredPart(stored, model) if stored.num_rows else None
         for row in range(asked.num_rows):
-            ids, pairs, owner = (_flat(asked.slice(row, 1), c) for c in ("ids", "pairs", "owner"))
+            block, ids, pairs, owner = (_flat(asked.slice(row, 1), c) for c in ("block", "ids", "pairs", "owner"))
             history = pairs & 65535
             word, pair = part.look_up(pairs) if part else (np.zeros_like(pairs), np.zeros_like(pairs))
             seen = _kept(pair, model.pair_shares) / model.totals[history]
             katz = np.where(pair > 0, seen, model.backoff[history] * model.word_probability(word))
             base = (word + 1) / (model.tokens + model.distinct + 1)
-            known = np.bincount(owner, word > 0, len(ids)).astype(np.int64)
+            counts = np.bincount(owner, minlength=len(ids)), np.bincount(owner, word > 0, len(ids)).astype(np.int64)
             logs = [np.bincount(owner, np.log10(p), len(ids)) for p in (base, katz)]
-            found.append((ids, np.bincount(owner, minlength=len(ids)), known, *logs))
-        names = ["id", "n_tokens", "n_known", "base_score", "score"]
-        kinds = [pa.int64()] * 3 + [pa.float64()] * 2
-        return pa.table([pa.array(np.concatenate(c), t) for c, t in zip(zip(*found), kinds)] or [pa.array([], t) for t in kinds], names=names)
+            sums.append(_row(0, {"block": block, "id": ids} | dict(zip(columns, [*counts, *logs]))))
+        return pa.Table.from_batches(sums).drop(["part"]) if sums else lists.empty_table()
 
+    def by_document(block: pa.Table) -> pa.Table:
+        ids, places = np.unique(_flat(block, "id"), return_inverse=True)
+        sums = [np.bincount(places, _flat(block, c), len(ids)) for c in columns]
+        return pa.table([ids, *[x.astype(np.int64) for x in sums[:2]], *sums[2:]], names=["id", *columns])
+
+    columns = ["n_tokens", "n_known", "base_score", "score"]
+    kinds = dict(zip(["block", "id", *columns], [pa.int64()] * 4 + [pa.float64()] * 2))
+    lists = pa.schema([(c, pa.list_(t)) for c, t in kinds.items()])
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col))
-    asked = texts.mapInArrow(ask, "part int, ids array<long>, pairs array<long>, owner array<int>")
+    asked = texts.mapInArrow(ask, "part int, block array<long>, ids array<long>, pairs array<long>, owner array<int>")
     stored = stored_pairs(docs.sparkSession, model.path).select("part", "pairs", "n")
     sums = asked.groupBy("part").cogroup(stored.groupBy("part")).applyInArrow(
-        answer, "id long, n_tokens long, n_known long, base_score double, score double"
+        answer,
+        "block array<long>, id array<long>, n_tokens array<long>, n_known array<long>, "
+        "base_score array<double>, score array<double>",
     )
-    columns = ["n_tokens", "n_known", "base_score", "score"]
-    return sums.groupBy(F.col("id").alias(id_col)).agg(*[F.sum(c).alias(c) for c in columns])
+    documents = sums.groupBy("block").applyInArrow(
+        by_document, "id long, n_tokens long, n_known long, base_score double, score double"
+    )
+    return documents.groupBy(F.col("id").alias(id_col)).agg(*[F.sum(c).alias(c) for c in columns])
