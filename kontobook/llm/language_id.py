@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that are worked on at once; longer texts are read piece by piece.
-PIECE = 1 << 20
+PIECE = 1 << 18
 UNKNOWN = "und"
 
 
@@ -178,4 +178,5 @@ def identify_language(text: Column, filters: LanguageFilters) -> Column:
             }
         )
 
-    return identify(text)
+    # Spark would evaluate a deterministic function again for every filter on its result.
+    return identify.asNondeterministic()(text)

@@ -36,7 +36,7 @@ class WordIds(dict):
     the newest ``most`` and, until these are full again, the ones before them.
     """
 
-    def __init__(self, path: str, most: int = 500_000) -> None:
+    def __init__(self, path: str, most: int = 200_000) -> None:
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.model, self.older = self.tokenizer.model, {}
 

@@ -103,7 +103,8 @@ def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     def replaced(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([_redacted(t, s, mark) for t, s in zip(texts, found)])
 
-    return F.when(F.size(spans) > 0, replaced(text, spans)).otherwise(text)
+    # Spark would evaluate a deterministic function again for every use of its result.
+    return F.when(F.size(spans) > 0, replaced.asNondeterministic()(text, spans)).otherwise(text)
 
 
 def _redacted(text: str | None, spans: list, mark: str) -> str | None:
