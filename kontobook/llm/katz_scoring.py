@@ -254,6 +254,7 @@ class _StoredPart:
     """Bigram counts of one part, ready to be looked up."""
 
     def __init__(self, table: pa.Table, model: KatzModel) -> None:
+        self.model = model
         self.pairs, self.n = _flat(table, "pairs"), _flat(table, "n")
         words = self.pairs >> 16
         new = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
@@ -267,7 +268,14 @@ class _StoredPart:
     def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts of the words and of the pairs."""
         word, pair = _find(self.words, pairs >> 16), _find(self.pairs, pairs)
-        return np.where(word < 0, 0, self.counts[word]), np.where(pair < 0, 0, self.n[pair])
+        counts = _listed_counts(pairs, self.model)
+        return np.where(word < 0, counts, self.counts[word]), np.where(pair < 0, 0, self.n[pair])
+
+
+def _listed_counts(pairs: np.ndarray, model: KatzModel) -> np.ndarray:
+    """Counts of the pairs' words as far as they are listed, else 0; no part has all pairs of a listed word."""
+    place = _find(model.listed, pairs >> 16)
+    return np.where(place < 0, 0, np.append(model.counts, 0)[place])
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -305,7 +313,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
         for row in range(asked.num_rows):
             block, ids, pairs, owner = (_flat(asked.slice(row, 1), c) for c in ("block", "ids", "pairs", "owner"))
             history = pairs & 65535
-            word, pair = part.look_up(pairs) if part else (np.zeros_like(pairs), np.zeros_like(pairs))
+            word, pair = part.look_up(pairs) if part else (_listed_counts(pairs, model), np.zeros_like(pairs))
             seen = _kept(pair, model.pair_shares) / model.totals[history]
             katz = np.where(pair > 0, seen, model.backoff[history] * model.word_probability(word))
             base = (word + 1) / (model.tokens + model.distinct + 1)
