@@ -82,7 +82,8 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         words.append(_END)
         lengths.append(len(found) + 1)
     keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    return (keys >> np.uint64(16)).view(np.int64), np.array(lengths, dtype=np.int64)
+    # Signed like the pairs made of them, so that a shift gives the key back.
+    return keys.view(np.int64) >> 16, np.array(lengths, dtype=np.int64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -164,7 +165,7 @@ def fit_katz(
     few = np.zeros(DISCOUNTED + 2)
     for r, n in words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect():
         few[r] = n
-    end = xxhash.xxh3_64_intdigest(_END) >> 16
+    end = int(_tokens([""])[0][0])
     frequent = words.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(min(histories, 32_000)).collect()
     frequent = np.array(sorted(map(tuple, frequent)), dtype=np.int64).reshape(-1, 2)
     listed = frequent[:, 0].copy()
