@@ -11,13 +11,41 @@ from pyspark.sql import types as T
 
 from kontobook.operators import listings, spend, summaries
 from kontobook.operators.slices import period_slice
-from kontobook.plans.common import landing
+from kontobook.plans.common import landing, store_path
 from kontobook.plans.ingestion import build_ledger
+from kontobook.sources.ledger_store import write_table
 
 #: Columns that tell a report's rows apart, with their value in reports that lack them.
 KEYS = {"account_id": None, "year_month": None, "category": "", "subcategory": "", "rank": 0}
 
 
+#: Lists of transactions that are delivered with the figures.
+LISTS = {
+    "cash_withdrawals": listings.cash_withdrawals,
+    "category_transactions": listings.category_transactions,
+    "uncategorized_transactions": listings.uncategorized_transactions,
+}
+
+
+def _months(ledger: DataFrame, first: dt.date | None, last: dt.date | None) -> tuple[dt.date, dt.date]:
+    """The range's first and last month; by default the latest month and January of its year."""
+    last = last or ledger.agg(F.max("year_month")).first()[0] or dt.date(1, 1, 31)
+    first = first or last.replace(month=1)
+    return first.replace(day=1), last.replace(day=1)
+
+
+def write_range_lists(
+    ledger: DataFrame, output_dir: str, first: dt.date | None = None, last: dt.date | None = None
+) -> None:
+    """Writes the range's lists of transactions, each to a table of its name below ``output_dir``.
+
+    Only the range's months are read. A rerun replaces the tables.
+    """
+    chosen = period_slice(ledger, *_months(ledger, first, last))
+    for name, rows in LISTS.items():
+        write_table(rows(chosen), f"{output_dir.rstrip('/')}/{name}")
+
+
 def range_reports(
     ledger: DataFrame, budgets: DataFrame, first: dt.date | None = None, last: dt.date | None = None
 ) -> DataFrame:
@@ -28,9 +56,7 @@ def range_reports(
     the month before, whichever is earlier: year-to-date figures and comparisons
     need no more. An empty range, or a ledger without dated rows, gives no rows.
     """
-    last = last or ledger.agg(F.max("year_month")).first()[0] or dt.date(1, 1, 31)
-    first = first or last.replace(month=1)
-    first, last = first.replace(day=1), last.replace(day=1)
+    first, last = _months(ledger, first, last)
     before = (first - dt.timedelta(days=1)).replace(day=1) if first > dt.date(1, 1, 1) else first
     needed = period_slice(ledger, min(before, first.replace(month=1)), last)
     chosen = period_slice(ledger, first, last)
@@ -61,5 +87,12 @@ def _figures(name: str, report: DataFrame) -> DataFrame:
 def stored_ledger_reports(
     spark: SparkSession, source_dir: str, first: dt.date | None = None, last: dt.date | None = None
 ) -> DataFrame:
-    """Stores the ledger by month, then reports on a range of its months."""
-    return range_reports(build_ledger(spark, source_dir), landing(spark, source_dir).budgets(), first, last)
+    """Stores the ledger by month, then reports on a range of its months.
+
+    Returns the figures; the range's lists of transactions are stored in
+    ``range_lists`` beside the ledger.
+    """
+    ledger = build_ledger(spark, source_dir)
+    first, last = _months(ledger, first, last)
+    write_range_lists(ledger, store_path(spark, source_dir, "range_lists"), first, last)
+    return range_reports(ledger, landing(spark, source_dir).budgets(), first, last)

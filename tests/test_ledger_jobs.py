@@ -21,7 +21,7 @@ from kontobook.operators.restated import restated_reports
 from kontobook.operators.spend import category_drilldown
 from kontobook.plans.ingestion import ledger_from_folders
 from kontobook.plans.monthly_report import FROM_ROWS, FROM_TOTALS, monthly_report_job
-from kontobook.plans.stored_reports import range_reports
+from kontobook.plans.stored_reports import range_reports, write_range_lists
 from kontobook.sources.ledger_store import read_ledger, write_partitioned_by_month
 from kontobook.sources.statement_csv import read_statement_folders
 from kontobook.streaming.alerts import first_alerts
@@ -90,6 +90,22 @@ def test_range_reports_read_only_needed_months(spark, ledger, tmp_path):
     assert range_reports(stored, budgets, dt.date(2025, 2, 1), dt.date(2025, 1, 1)).count() == 0
 
 
+def test_range_lists_hold_the_months_transactions(spark, ledger, tmp_path):
+    write_partitioned_by_month(ledger, str(tmp_path / "ledger"))
+    stored = read_ledger(spark, str(tmp_path / "ledger"))
+
+    def listed(name, first, last):
+        write_range_lists(stored, str(tmp_path / "lists"), first, last)
+        return sorted((r.file_id, r.line_no) for r in spark.read.parquet(str(tmp_path / "lists" / name)).collect())
+
+    january, february = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    assert listed("category_transactions", january, january) == [(1, 2), (1, 3), (1, 4), (2, 1)]
+    assert listed("uncategorized_transactions", None, None) == [(2, 2), (2, 3)]
+    assert listed("uncategorized_transactions", january, january) == []
+    assert listed("category_transactions", february, january) == []
+    assert listed("cash_withdrawals", None, None) == []
+
+
 def _write(root, account, name, text, encoding="utf-8"):
     folder = root / str(account)
     folder.mkdir(exist_ok=True)
