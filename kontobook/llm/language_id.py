@@ -72,10 +72,11 @@ def fit_filters(
     probes: int = 3,
     size_bits: int = 20,
 ) -> LanguageFilters:
-    """Learns the filters from at most ``sample_docs`` different labelled texts.
+    """Learns the filters from about ``sample_docs`` different texts of each language, or all if it has fewer.
 
-    The sample is the texts with the smallest hashes, so it is the same on every
-    run, and a text with many copies counts once for each of its labels. N-grams
+    The sample is each language's texts with the smallest hashes, so it is the
+    same on every run, rare languages are learned however large the corpus is,
+    and a text with many copies counts once for each of its labels. N-grams
     are counted per language on the executors; a language holds an n-gram that
     makes up at least ``per_million`` millionths of its n-grams. Null labels and
     null texts teach nothing.
@@ -83,9 +84,15 @@ def fit_filters(
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")
     )
-    # The hashes alone are sorted; only the sample's texts are moved.
-    last = labelled.select("hash").distinct().orderBy("hash").limit(sample_docs).agg(F.max("hash")).first()[0]
-    sample = labelled.where(F.col("hash") <= F.lit(last)).dropDuplicates(["lang", "hash"])
+    # Hashes are evenly spread, so a share of their range holds that share of a language's texts.
+    sizes = labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count("hash").alias("texts"))
+    place = F.col("hash") / 2.0**64 + 0.5
+    sample = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(place * F.col("texts") <= sample_docs)
+        .select("lang", "text", "hash")
+        .dropDuplicates(["lang", "hash"])
+    )
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
