@@ -14,7 +14,21 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Never shown, whatever their attributes say.
 UNSEEN = set(
-    "head script style template noscript title iframe object audio video canvas datalist svg math noframes".split()
+    "head script style template noscript title iframe object audio video canvas datalist noframes".split()
+)
+#: Parts of drawings and formulas that aren't displayed.
+UNSEEN_IN = {
+    "svg": set("defs metadata desc symbol clippath mask pattern marker lineargradient radialgradient filter".split()),
+    "math": set("annotation annotation-xml mphantom".split()),
+}
+#: Elements of drawings and formulas that hold ordinary text or HTML.
+HOLDS_TEXT = set("text foreignobject mi mn mo ms mtext".split())
+#: Parts of these stand above, below or beside each other.
+STACKED = set("mfrac msub msup msubsup munder mover munderover mroot mmultiscripts mtable mtr".split())
+#: HTML that ends a drawing or formula in which it can't stand.
+BREAKS_OUT = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
 )
 #: Blocks with an empty line around them, and blocks that only begin a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure fieldset".split())
@@ -119,6 +133,8 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         # tag, never shown, visible, what the element itself needs when it ends
         self.open: list[tuple[str, bool, bool, object]] = [("", False, True, None)]
+        # for each open element: svg or math, or what holds text in them, or nothing outside of them
+        self.within = [""]
         self.count: Counter[str] = Counter()
         self.flows = [Flow()]
         self.tables: list[Table] = []
@@ -133,6 +149,9 @@ class PageText(HTMLParser):
         return "\n".join(self.flows[0].lines)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while tag in BREAKS_OUT and self.within[-1] in ("svg", "math"):
+            self._end()
+        within = self.within[-1]
         ended, until = ENDS.get(tag, (set(), set()))
         if any(self.count[t] for t in ended):
             self._close_implied(ended, until)
@@ -142,7 +161,9 @@ class PageText(HTMLParser):
         style = values.get("style") or ""
         _, gone, visible, _ = self.open[-1]
         gone = gone or tag in UNSEEN or "hidden" in values or bool(_NONE.search(style))
-        gone |= tag == "dialog" and "open" not in values
+        gone |= tag == "dialog" and "open" not in values or tag in UNSEEN_IN.get(within, ())
+        if not gone and (within == "svg" and tag == "text" or self.open[-1][0] in STACKED):
+            self.flows[-1].write(" ", False)
         if said := _VISIBILITY.search(style):
             visible = said[1].lower() == "visible"
         if tag in VOID:
@@ -150,10 +171,14 @@ class PageText(HTMLParser):
                 self.flows[-1].end_line(keep_empty=tag == "br" and bool(self.flows[-1].line))
             return
         self.count[tag] += 1
+        self.within.append(tag if tag in ("svg", "math") or within and tag in HOLDS_TEXT else within)
         self.open.append((tag, gone, visible, None if gone else self._begin(tag, values)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
+        self.handle_starttag(tag, attrs)
+        # A slash closes nothing in HTML, but it does in drawings and formulas.
+        if self.open[-1][0] == tag and (self.within[-1] not in ("", "foreignobject") or tag == "foreignobject"):
+            self._end()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -170,13 +195,13 @@ class PageText(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         _, gone, visible, _ = self.open[-1]
-        if visible and not gone:
+        if visible and not gone and self.within[-1] != "svg":
             self.flows[-1].write(data, self.count["pre"] > 0 or self.count["textarea"] > 0)
 
     def _close_implied(self, ended: set[str], until: set[str]) -> None:
         last = 0
         for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in until:
+            if self.open[at][0] in until or self.within[at] == "foreignobject" != self.within[at - 1]:
                 break
             if self.open[at][0] in ended:
                 last = at
@@ -209,6 +234,7 @@ class PageText(HTMLParser):
 
     def _end(self) -> str:
         tag, gone, _, own = self.open.pop()
+        self.within.pop()
         self.count[tag] -= 1
         if gone:
             return tag
@@ -241,6 +267,8 @@ def visible_text(html: Column) -> Column:
     item the one before it, a cell stands in a row. Elements with ``hidden``,
     ``display: none`` or ``visibility: hidden`` of their own or around them are
     left out, as are scripts, styles and the head; style sheets aren't read.
+    Formulas and the labels of drawings are text too, with a space between labels
+    and between the parts of fractions, powers and the like.
     Paragraphs, lists and tables have an empty line around them, items a dash or
     number, and a table's cells begin in the same column. White space is kept in
     ``pre`` only. Null and empty pages give an empty text; text without tags is
