@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,14 @@ _END = b"\n"  # stands for the end of a text; no word holds a line break
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-PAIRS = "pairs array<long>, n array<long>, few array<long>"
-#: Histories: the beginning of a text, any word outside the list, then the words of the list.
-BEGIN, OTHER = 0, 1
+#: Bigram counts of a part, and the words whose counts it needs.
+PAIRS = "before array<long>, word array<long>, n array<long>, few array<long>, rare array<long>"
+#: What a part's words and pairs add to a score, its common pairs once more, and its sums by common first word.
+GAINS = (
+    "key array<long>, count array<int>, gain array<double>, place array<int>, "
+    "often array<long>, often_gain array<double>, often_place array<long>, "
+    "first array<long>, total array<double>, held array<double>, lower array<double>"
+)
 
 
 def good_turing(few: np.ndarray) -> np.ndarray:
@@ -48,28 +53,30 @@ def _kept(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 @dataclass
 class KatzModel:
-    """What every task needs; its size is bounded by the number of histories.
+    """What every task needs; its size is bounded, as all keys but the most common stay in the table at ``path``.
 
-    ``path`` has the bigram counts, one folder for each of ``parts`` parts.
+    Keys stand for words and for pairs of a word and the one before it. What a
+    known key adds to a text's score is its gain; pairs have no count.
     """
 
     path: str
     parts: int
     tokens: int
     distinct: int
-    listed: np.ndarray  # keys of the words that are histories of their own, ascending
-    counts: np.ndarray  # their counts
+    words: np.ndarray  # keys of the common words, ascending
+    word_counts: np.ndarray
     word_shares: np.ndarray
     pair_shares: np.ndarray
-    totals: np.ndarray  # what each history's discounted counts are divided by
-    backoff: np.ndarray  # weight of the unigram model after each history
-
     word_total: float = 1.0  # what the words' discounted counts are divided by
     unknown: float = 1.0  # probability of all unknown words together
+    after: np.ndarray = field(default_factory=lambda: np.zeros(0))  # what the gains of pairs lack, by common first word
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # common words and pairs, ascending
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    gains: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        """Unigram model by a word's count."""
-        return np.where(counts > 0, _kept(counts, self.word_shares) / self.word_total, self.unknown)
+        """Unigram model by a known word's count."""
+        return _kept(counts, self.word_shares) / self.word_total
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +89,6 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         words.append(_END)
         lengths.append(len(found) + 1)
     keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    # Signed like the pairs made of them, so that a shift gives the key back.
     return keys.view(np.int64) >> 16, np.array(lengths, dtype=np.int64)
 
 
@@ -110,21 +116,21 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def _pairs(keys: np.ndarray, lengths: np.ndarray, listed: np.ndarray) -> np.ndarray:
-    """Each token with its history, as one number: the word's 48 bits, then the history's 16."""
-    place = _find(listed, keys)
-    history = np.empty(len(keys), dtype=np.int64)
-    history[1:] = np.where(place[:-1] < 0, OTHER, place[:-1] + 2)
-    history[np.cumsum(lengths) - lengths] = BEGIN
-    return (keys << 16) | history
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair of words."""
+    mixed = before.view(np.uint64) * _MIX + words.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+
 
+def _before(keys: np.ndarray) -> np.ndarray:
+    """The token before each; before a text stands the end of another."""
+    return np.roll(keys, 1)
 
-def _part(pairs: np.ndarray, listed: np.ndarray, parts: int) -> np.ndarray:
-    """All pairs of a rare word are in one part; those of a listed word are spread by history."""
-    words = pairs >> 16
-    new = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-    spread = np.repeat(_find(listed, words[new]) >= 0, np.diff(np.append(new, len(words))))
-    mixed = np.where(spread, pairs, words).view(np.uint64) * _MIX
+
+def _part(before: np.ndarray, pairs: np.ndarray, common: np.ndarray, parts: int) -> np.ndarray:
+    """All pairs that begin with a rare word are in its part; those of a common word are spread."""
+    mixed = np.where(common, pairs, before).view(np.uint64) * _MIX
     return ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.uint16 if parts <= 65536 else np.int64)
 
 
@@ -136,18 +142,19 @@ def _slices(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def fit_katz(
-    docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", histories: int = 30_000, part_tokens: int = 1 << 22
+    docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", common: int = 1 << 17, part_tokens: int = 1 << 22
 ) -> KatzModel:
-    """Counts words and bigrams of all documents, and stores the bigrams below ``path``.
+    """Counts words and bigrams of all documents, and stores what each adds to a score below ``path``.
 
     A-Z is lower-cased; words stand between spaces, tabs and line breaks; the end
-    of a text is a token. Null texts are empty. The ``histories`` most frequent
-    words are histories of their own, all others are one history together, so
-    what depends on histories stays small however large the corpus is. An empty
-    table gives a model in which every word is unknown.
-
-    Words are known by 48-bit hashes. Each task adds up its documents' n-grams
-    before they are shuffled.
+    of a text is a token, and it also stands before the first word. Null texts
+    are empty. Every word has bigrams and a backoff weight of its own. Words and
+    pairs that are at least one in ``common`` tokens are known to every task, so
+    no part has to answer for them; this changes no score. An empty table gives
+    a model in which every word is unknown.
+
+    Words are known by 48-bit hashes, pairs by 64-bit ones. Each task adds up its
+    documents' n-grams before they are shuffled.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
@@ -162,43 +169,53 @@ def fit_katz(
     ).parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
     tokens, distinct = words.agg(F.sum("n"), F.count("word")).first()
+    tokens = tokens or 0
     few = np.zeros(DISCOUNTED + 2)
     for r, n in words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect():
         few[r] = n
     end = int(_tokens([""])[0][0])
-    frequent = words.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(min(histories, 32_000)).collect()
+    frequent = words.where((F.col("n") * common >= tokens) | (F.col("word") == end)).collect()
     frequent = np.array(sorted(map(tuple, frequent)), dtype=np.int64).reshape(-1, 2)
-    listed = frequent[:, 0].copy()
-    parts = max(1, -(-(tokens or 0) // part_tokens))
-    shared = spark.sparkContext.broadcast(listed)
+    parts = max(1, -(-tokens // part_tokens))
+    model = KatzModel(path, parts, tokens, distinct, frequent[:, 0].copy(), frequent[:, 1].copy(), good_turing(few), np.ones(0))
+    if tokens:
+        share = F.get(F.lit(model.word_shares.tolist()), F.least(F.col("n"), F.lit(DISCOUNTED)).cast("int"))
+        held = words.agg(F.sum(F.col("n") * F.when(F.col("n") > DISCOUNTED, 1.0).otherwise(share))).first()[0]
+        model.unknown = float(reserve(tokens, held))
+        model.word_total = held / (1 - model.unknown)
+    shared = spark.sparkContext.broadcast(model.words)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, lengths in _blocks(batches):
-            pairs, n = np.unique(_pairs(keys, lengths, shared.value), return_counts=True)
-            for part, at in _slices(_part(pairs, shared.value, parts)):
-                yield _row(part, {"pairs": pairs[at], "n": n[at].astype(np.int32)})
+        for _, keys, _ in _blocks(batches):
+            before = _before(keys)
+            pairs, first, n = np.unique(_pair_keys(before, keys), return_index=True, return_counts=True)
+            order = np.argsort(before[first])  # equal neighbours take less room
+            pairs, n, before, keys = pairs[order], n[order].astype(np.int32), before[first][order], keys[first][order]
+            for part, at in _slices(_part(before, pairs, _find(shared.value, before) >= 0, parts)):
+                yield _row(part, {"before": before[at], "word": keys[at], "n": n[at]})
 
     def add_up(group: pa.Table) -> pa.Table:
-        pairs, n = _flat(group, "pairs"), _flat(group, "n")
+        before, word, n = (_flat(group, c) for c in ("before", "word", "n"))
+        pairs = _pair_keys(before, word)
         order = np.argsort(pairs)
-        pairs = pairs[order]
-        new = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        new = np.flatnonzero(np.append(True, np.diff(pairs[order]) != 0))
         n = np.add.reduceat(n[order].astype(np.int64), new)
+        before, word = before[order[new]], word[order[new]]
+        order = np.argsort(before)
         few = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2]
-        return pa.Table.from_batches([_row(group["part"][0].as_py(), {"pairs": pairs[new], "n": n, "few": few})])
+        rare = np.unique(word)
+        rare = rare[_find(shared.value, rare) < 0]
+        lists = {"before": before[order], "word": word[order], "n": n[order], "few": few, "rare": rare}
+        return pa.Table.from_batches([_row(group["part"][0].as_py(), lists)])
 
     (
-        texts.mapInArrow(count_pairs, "part int, pairs array<long>, n array<int>")
+        texts.mapInArrow(count_pairs, "part int, before array<long>, word array<long>, n array<int>")
         .groupBy("part")
         .applyInArrow(add_up, f"part int, {PAIRS}")
         .write.mode("overwrite")
-        .partitionBy("part")
         .parquet(f"{path}/pairs")
     )
-    model = KatzModel(
-        path, parts, tokens or 0, distinct, listed, frequent[:, 1].copy(), good_turing(few), np.ones(0), np.zeros(0), np.ones(0)
-    )
-    return _with_backoff(spark, model, words)
+    return _with_gains(spark, model, words, common)
 
 
 def _row(part: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -211,72 +228,83 @@ def _flat(table: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([np.asarray(c.flatten()) for c in table[column].chunks])
 
 
-def stored_pairs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{PAIRS}, part int").parquet(f"{path}/pairs")
-
+def _with_gains(spark: SparkSession, model: KatzModel, words: DataFrame, common: int) -> KatzModel:
+    """Stores the gains of all words and pairs, and adds those of the common ones to the model.
 
-def _with_backoff(spark: SparkSession, model: KatzModel, words: DataFrame) -> KatzModel:
-    """Adds the bigrams' discounts, and for each history the weight that makes its probabilities add up to 1."""
-    share = F.get(F.lit(model.word_shares.tolist()), F.least(F.col("n"), F.lit(DISCOUNTED)).cast("int"))
-    kept = F.col("n") * F.when(F.col("n") > DISCOUNTED, 1.0).otherwise(share)
-    if model.tokens:
-        held = words.agg(F.sum(kept)).first()[0]
-        model.unknown = float(reserve(model.tokens, held))
-        model.word_total = held / (1 - model.unknown)
-    stored = stored_pairs(spark, model.path)
+    Each word's backoff weight makes the probabilities after it add up to 1.
+    """
+    stored = spark.read.schema(f"part int, {PAIRS}").parquet(f"{model.path}/pairs")
     few = np.zeros(DISCOUNTED + 2)
     for r, n in stored.select(F.posexplode("few").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect():
         few[r] = n
     model.pair_shares = good_turing(few)
-    size = len(model.listed) + 2
     shared = spark.sparkContext.broadcast(model)
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held, lower = np.zeros(size), np.zeros(size), np.zeros(size)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                part = _StoredPart(pa.Table.from_batches([batch.slice(row, 1)]), shared.value)
-                total += np.bincount(part.history, part.n, size)
-                held += np.bincount(part.history, _kept(part.n, shared.value.pair_shares), size)
-                lower += np.bincount(part.history, part.word_probability, size)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, total[some], held[some], lower[some])], ["history", "total", "held", "lower"])
-
-    model.totals, model.backoff = np.ones(size), np.ones(size)
-    by_history = stored.mapInArrow(sums, "history long, total double, held double, lower double").groupBy("history").sum()
-    for history, _, total, held, lower in by_history.collect():
-        left = reserve(total, held)
-        model.totals[history] = held / (1 - left)
-        model.backoff[history] = left / (1 - lower)
+    def weigh(pairs: pa.Table, rare: pa.Table) -> pa.Table:
+        """Gains in one part; those of pairs after a common word lack what depends on that word's other pairs."""
+        model = shared.value
+        before, word, n = (_flat(pairs, c) for c in ("before", "word", "n"))
+        known = np.concatenate([model.words, np.asarray(rare["word"])])
+        counts = np.concatenate([model.word_counts, np.asarray(rare["count"])])
+        order = np.argsort(known)
+        alone = model.word_probability(counts[order][_find(known[order], word)])
+        kept = _kept(n, model.pair_shares)
+        first, at = np.unique(before, return_inverse=True)
+        total, held, lower = (np.bincount(at, x, len(first)) for x in (n, kept, alone))
+        place = _find(model.words, first)
+        own = place < 0
+        weight, after = _backoff(total[own], held[own], lower[own])
+        lacking = np.zeros(len(first))
+        lacking[own] = after
+        gain = np.log10(kept / alone) + lacking[at]
+        single = np.log10(model.word_probability(total[own].astype(np.int64)) / model.unknown) + weight
+        keys = np.concatenate([first[own], _pair_keys(before, word)])
+        order = np.argsort(keys)
+        often = n * common >= model.tokens
+        columns = {
+            "key": keys[order],
+            "count": np.concatenate([total[own], np.zeros(len(n))]).astype(np.int32)[order],
+            "gain": np.concatenate([single, gain])[order],
+            "place": np.concatenate([np.full(len(single), -1), place[at]]).astype(np.int32)[order],
+            "often": _pair_keys(before[often], word[often]),
+            "often_gain": gain[often],
+            "often_place": place[at][often],
+            "first": place[~own],
+            "total": total[~own],
+            "held": held[~own],
+            "lower": lower[~own],
+        }
+        return pa.Table.from_batches([_row(pairs["part"][0].as_py(), columns)])
+
+    rare = stored.select("part", F.explode("rare").alias("word")).join(words.withColumnRenamed("n", "count"), "word")
+    stored.select("part", "before", "word", "n").groupBy("part").cogroup(
+        rare.select(F.col("part").alias("asks"), "word", "count").groupBy("asks")
+    ).applyInArrow(weigh, f"part int, {GAINS}").write.mode("overwrite").parquet(f"{model.path}/gains")
+
+    gains = spark.read.schema(f"part int, {GAINS}").parquet(f"{model.path}/gains")
+    sums = gains.select(F.inline(F.arrays_zip("first", "total", "held", "lower"))).groupBy("first").sum("total", "held", "lower")
+    sums = np.array(sorted(map(tuple, sums.collect())), dtype=float).reshape(-1, 4)
+    weight, model.after = _backoff(*sums.T[1:])
+    often = gains.select(F.inline(F.arrays_zip("often", "often_gain", "often_place"))).collect()
+    pairs = np.array([r[0] for r in often], dtype=np.int64)
+    place = np.array([r[2] for r in often], dtype=np.int64)
+    gain = np.array([r[1] for r in often], dtype=float) + np.append(model.after, 0)[place]
+    keys = np.concatenate([model.words, pairs])
+    order = np.argsort(keys)
+    single = np.log10(model.word_probability(model.word_counts) / model.unknown) + weight
+    model.keys, model.gains = keys[order], np.concatenate([single, gain])[order]
+    model.counts = np.concatenate([model.word_counts, np.zeros(len(pairs), np.int64)])[order]
     return model
 
 
-class _StoredPart:
-    """Bigram counts of one part, ready to be looked up."""
-
-    def __init__(self, table: pa.Table, model: KatzModel) -> None:
-        self.model = model
-        self.pairs, self.n = _flat(table, "pairs"), _flat(table, "n")
-        words = self.pairs >> 16
-        new = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-        self.words = words[new]
-        # Pairs of a rare word are all here; a listed word's count is known everywhere.
-        place = _find(model.listed, self.words)
-        self.counts = np.where(place < 0, np.add.reduceat(self.n, new), model.counts[place])
-        self.history = self.pairs & 65535
-        self.word_probability = np.repeat(model.word_probability(self.counts), np.diff(np.append(new, len(words))))
-
-    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of the words and of the pairs."""
-        word, pair = _find(self.words, pairs >> 16), _find(self.pairs, pairs)
-        counts = _listed_counts(pairs, self.model)
-        return np.where(word < 0, counts, self.counts[word]), np.where(pair < 0, 0, self.n[pair])
+def _backoff(total: np.ndarray, held: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 of words' backoff weights, and what the gains of pairs after them lack.
 
-
-def _listed_counts(pairs: np.ndarray, model: KatzModel) -> np.ndarray:
-    """Counts of the pairs' words as far as they are listed, else 0; no part has all pairs of a listed word."""
-    place = _find(model.listed, pairs >> 16)
-    return np.where(place < 0, 0, np.append(model.counts, 0)[place])
+    ``lower`` is the probability by the unigram model of all words seen after each.
+    """
+    left = reserve(total, held)
+    weight = np.log10(left / (1 - lower))
+    return weight, np.log10((1 - left) / held) - weight
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -287,41 +315,66 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     ``score`` (Katz). Rows with equal ids are added up; null ids are left out;
     null texts are empty.
 
-    A token's probability is its bigram's discounted share or else the history's
-    backoff weight times that of the word alone, which is its own discounted
-    share or else that of unknown words. Tokens travel to the part that holds
-    their counts; only sums for each document come back.
+    A token's probability is its bigram's discounted share or else the backoff
+    weight of the word before it times that of the word alone, which is its own
+    discounted share or else that of unknown words. In logarithms this is a sum:
+    every token counts as unknown at first, and each known word and pair adds
+    its gain. Keys travel to the part that holds their gains; only sums for each
+    document come back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
     parts = model.parts
 
+    def add(owner: np.ndarray, counts: np.ndarray, gains: np.ndarray, size: int) -> list[np.ndarray]:
+        """Known tokens and both gains of each document."""
+        sums = [np.bincount(owner, x, size) for x in (counts > 0, np.log10(counts + 1.0), gains)]
+        return [sums[0].astype(np.int64), *[x.astype(float) for x in sums[1:]]]
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, keys, lengths in _blocks(batches):
-            pairs = _pairs(keys, lengths, shared.value.listed)
-            order = np.argsort(pairs)
-            pairs, owner = pairs[order], np.repeat(np.arange(len(ids)), lengths)[order]
-            for part, at in _slices(_part(pairs, shared.value.listed, parts)):
+        model = shared.value
+        for ids, words, lengths in _blocks(batches):
+            before = _before(words)
+            pairs = _pair_keys(before, words)
+            owner = np.tile(np.repeat(np.arange(len(ids), dtype=np.int32), lengths), 2)
+            common = _find(model.words, words) >= 0
+            part = np.concatenate([_part(words, words, common, parts), _part(before, pairs, _before(common), parts)])
+            keys = np.concatenate([words, pairs])
+            place = _find(model.keys, keys)
+            here, away = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
+            known, base, katz = add(owner[here], model.counts[place[here]], model.gains[place[here]], len(ids))
+            base -= lengths * np.log10(model.tokens + model.distinct + 1)
+            katz += lengths * np.log10(model.unknown)
+            none = {"key": keys[:0], "owner": owner[:0]}
+            yield _row(int(part[0]), {"block": ids[:1], "id": ids} | none | dict(zip(columns, [lengths, known, base, katz])))
+            for to, at in _slices(part[away]) if len(away) else ():
                 # Documents are numbered anew in each row, which keeps the numbers short.
-                present = np.flatnonzero(np.bincount(owner[at], minlength=len(ids)))
-                number = np.searchsorted(present, owner[at]).astype(np.int32)
-                yield _row(part, {"block": ids[:1], "ids": ids[present], "pairs": pairs[at], "owner": number})
+                asking = owner[away[at]]
+                present = np.flatnonzero(np.bincount(asking, minlength=len(ids)))
+                number = np.searchsorted(present, asking).astype(np.int32)
+                sums = dict(zip(columns, [lengths[:0], known[:0], base[:0], katz[:0]]))
+                yield _row(to, {"block": ids[:1], "id": ids[present], "key": keys[away[at]], "owner": number} | sums)
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         """For each row that asks, the sums of its documents, still in lists."""
-        model, sums = shared.value, []
-        part = _StoredPart(stored, model) if stored.num_rows else None
+        if not asked.num_rows:
+            return lists.empty_table()
+        sums = []
+        if stored.num_rows:
+            keys, counts, gains, place = (_flat(stored, c) for c in ("key", "count", "gain", "place"))
+            gains = gains + np.append(shared.value.after, 0)[place]
+        else:
+            keys, counts, gains = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         for row in range(asked.num_rows):
-            block, ids, pairs, owner = (_flat(asked.slice(row, 1), c) for c in ("block", "ids", "pairs", "owner"))
-            history = pairs & 65535
-            word, pair = part.look_up(pairs) if part else (_listed_counts(pairs, model), np.zeros_like(pairs))
-            seen = _kept(pair, model.pair_shares) / model.totals[history]
-            katz = np.where(pair > 0, seen, model.backoff[history] * model.word_probability(word))
-            base = (word + 1) / (model.tokens + model.distinct + 1)
-            counts = np.bincount(owner, minlength=len(ids)), np.bincount(owner, word > 0, len(ids)).astype(np.int64)
-            logs = [np.bincount(owner, np.log10(p), len(ids)) for p in (base, katz)]
-            sums.append(_row(0, {"block": block, "id": ids} | dict(zip(columns, [*counts, *logs]))))
-        return pa.Table.from_batches(sums).drop(["part"]) if sums else lists.empty_table()
+            own = {c: _flat(asked.slice(row, 1), c) for c in ("block", "id", "key", "owner", *columns)}
+            key, owner = own.pop("key"), own.pop("owner")
+            if len(key):
+                place = _find(keys, key)
+                found = place >= 0
+                place = place[found]
+                size = len(own["id"])
+                own |= dict(zip(columns, [np.zeros(size, np.int64), *add(owner[found], counts[place], gains[place], size)]))
+            sums.append(_row(0, own))
+        return pa.Table.from_batches(sums).drop(["part"])
 
     def by_document(block: pa.Table) -> pa.Table:
         ids, places = np.unique(_flat(block, "id"), return_inverse=True)
@@ -331,15 +384,14 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     columns = ["n_tokens", "n_known", "base_score", "score"]
     kinds = dict(zip(["block", "id", *columns], [pa.int64()] * 4 + [pa.float64()] * 2))
     lists = pa.schema([(c, pa.list_(t)) for c, t in kinds.items()])
+    sums = "n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col))
-    asked = texts.mapInArrow(ask, "part int, block array<long>, ids array<long>, pairs array<long>, owner array<int>")
-    stored = stored_pairs(docs.sparkSession, model.path).select("part", "pairs", "n")
-    sums = asked.groupBy("part").cogroup(stored.groupBy("part")).applyInArrow(
-        answer,
-        "block array<long>, id array<long>, n_tokens array<long>, n_known array<long>, "
-        "base_score array<double>, score array<double>",
+    asked = texts.mapInArrow(ask, f"part int, block array<long>, id array<long>, key array<long>, owner array<int>, {sums}")
+    stored = docs.sparkSession.read.schema(f"part int, {GAINS}").parquet(f"{model.path}/gains")
+    answers = asked.groupBy("part").cogroup(stored.select("part", "key", "count", "gain", "place").groupBy("part")).applyInArrow(
+        answer, f"block array<long>, id array<long>, {sums}"
     )
-    documents = sums.groupBy("block").applyInArrow(
+    documents = answers.groupBy("block").applyInArrow(
         by_document, "id long, n_tokens long, n_known long, base_score double, score double"
     )
     return documents.groupBy(F.col("id").alias(id_col)).agg(*[F.sum(c).alias(c) for c in columns])
