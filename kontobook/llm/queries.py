@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontobook.llm.embedding_dedup import near_duplicate_vectors
+from kontobook.llm.exact_dedup import exact_duplicates, with_single_spaces
 from kontobook.llm.katz_scoring import fit_katz, score_texts
 from kontobook.llm.language_id import fit_filters, identify_language
 from kontobook.llm.mixing import draw_mixture
@@ -125,3 +126,10 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def exact_document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, however they are spaced, with a digest of each text."""
+    docs = _table(spark, source_dir, "documents")
+    digest = F.sha2(with_single_spaces(F.col("text")).cast("binary"), 256)
+    return exact_duplicates(docs.select("doc_id", "text", digest.alias("text_sha256")), carry=["text_sha256"])
