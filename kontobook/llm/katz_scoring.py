@@ -20,7 +20,7 @@ DISCOUNTED = 5
 PAIRS = "before array<long>, word array<long>, n array<long>, few array<long>, rare array<long>"
 #: What a part's words and pairs add to a score, its common pairs once more, and its sums by common first word.
 GAINS = (
-    "key array<long>, count array<int>, gain array<double>, place array<int>, "
+    "key array<long>, count array<int>, gain array<float>, place array<int>, "
     "often array<long>, often_gain array<double>, often_place array<long>, "
     "first array<long>, total array<double>, held array<double>, lower array<double>"
 )
@@ -92,7 +92,7 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64) >> 16, np.array(lengths, dtype=np.int64)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, token keys and token numbers of documents, in blocks of about ``tokens`` tokens."""
     held, size = [], 0
     for batch in batches:
@@ -142,7 +142,7 @@ def _slices(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def fit_katz(
-    docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", common: int = 1 << 17, part_tokens: int = 1 << 22
+    docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", common: int = 1 << 20, part_tokens: int = 1 << 20
 ) -> KatzModel:
     """Counts words and bigrams of all documents, and stores what each adds to a score below ``path``.
 
@@ -213,6 +213,7 @@ def fit_katz(
         .groupBy("part")
         .applyInArrow(add_up, f"part int, {PAIRS}")
         .write.mode("overwrite")
+        .option("compression", "zstd")
         .parquet(f"{path}/pairs")
     )
     return _with_gains(spark, model, words, common)
@@ -258,14 +259,12 @@ def _with_gains(spark: SparkSession, model: KatzModel, words: DataFrame, common:
         lacking[own] = after
         gain = np.log10(kept / alone) + lacking[at]
         single = np.log10(model.word_probability(total[own].astype(np.int64)) / model.unknown) + weight
-        keys = np.concatenate([first[own], _pair_keys(before, word)])
-        order = np.argsort(keys)
         often = n * common >= model.tokens
-        columns = {
-            "key": keys[order],
-            "count": np.concatenate([total[own], np.zeros(len(n))]).astype(np.int32)[order],
-            "gain": np.concatenate([single, gain])[order],
-            "place": np.concatenate([np.full(len(single), -1), place[at]]).astype(np.int32)[order],
+        columns = {  # in the order of first words, which takes less room than that of keys
+            "key": np.concatenate([first[own], _pair_keys(before, word)]),
+            "count": np.concatenate([total[own], np.zeros(len(n))]).astype(np.int32),
+            "gain": np.concatenate([single, gain]).astype(np.float32),
+            "place": np.concatenate([np.full(len(single), -1), place[at]]).astype(np.int32),
             "often": _pair_keys(before[often], word[often]),
             "often_gain": gain[often],
             "often_place": place[at][often],
@@ -279,7 +278,7 @@ def _with_gains(spark: SparkSession, model: KatzModel, words: DataFrame, common:
     rare = stored.select("part", F.explode("rare").alias("word")).join(words.withColumnRenamed("n", "count"), "word")
     stored.select("part", "before", "word", "n").groupBy("part").cogroup(
         rare.select(F.col("part").alias("asks"), "word", "count").groupBy("asks")
-    ).applyInArrow(weigh, f"part int, {GAINS}").write.mode("overwrite").parquet(f"{model.path}/gains")
+    ).applyInArrow(weigh, f"part int, {GAINS}").write.mode("overwrite").option("compression", "zstd").parquet(f"{model.path}/gains")
 
     gains = spark.read.schema(f"part int, {GAINS}").parquet(f"{model.path}/gains")
     sums = gains.select(F.inline(F.arrays_zip("first", "total", "held", "lower"))).groupBy("first").sum("total", "held", "lower")
@@ -361,7 +360,9 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
         sums = []
         if stored.num_rows:
             keys, counts, gains, place = (_flat(stored, c) for c in ("key", "count", "gain", "place"))
-            gains = gains + np.append(shared.value.after, 0)[place]
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts[order]
+            gains = gains[order] + np.append(shared.value.after, 0)[place[order]]
         else:
             keys, counts, gains = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         for row in range(asked.num_rows):
