@@ -15,14 +15,14 @@ from kontobook.operators.components import connected_components
 from kontobook.session import cut_lineage
 
 
-def rotate(vectors: np.ndarray) -> np.ndarray:
+def rotate(vectors: np.ndarray, least: int = 1) -> np.ndarray:
     """Unit vectors after a fixed random rotation that spreads every direction over all dimensions.
 
     Signs flipped at random, then a Walsh-Hadamard transform, so the result for
     a vector doesn't depend on the rows beside it. Dimensions are padded to a
-    power of two.
+    power of two, and to ``least`` of them.
     """
-    width = 1 << (vectors.shape[1] - 1).bit_length()
+    width = max(least, 1 << (vectors.shape[1] - 1).bit_length())
     out = np.zeros((len(vectors), width))
     out[:, : vectors.shape[1]] = vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
     out *= np.random.default_rng(11).choice([-1.0, 1.0], width)
@@ -46,7 +46,7 @@ def near_pairs(vectors: np.ndarray, guests: np.ndarray, split: int, block: int,
     before it and one from it on; 0: all pairs.
     """
     budget = (2 - 2 * cosine) / blocks * (1 + 1e-9) + 1e-12
-    turned = rotate(vectors).reshape(len(vectors), blocks, -1)
+    turned = rotate(vectors, blocks).reshape(len(vectors), blocks, -1)
     own = turned[:, block]
     squares = np.einsum("ij,ij->i", own, own)
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
@@ -123,7 +123,7 @@ def near_duplicate_vectors(
             widths = np.asarray(batch.column("width"))
             for width in np.unique(widths):
                 part = batch.filter(pa.array(widths == width))
-                turned = rotate(_matrix(part.column("vector")))
+                turned = rotate(_matrix(part.column("vector")), blocks)
                 if turned.shape[1] % blocks:
                     raise ValueError(f"{turned.shape[1]} dimensions can't be cut into {blocks} blocks")
                 for block in range(blocks):

@@ -63,11 +63,12 @@ def draw_mixture(
     text_col: str = "text",
     source_col: str = "source",
     buckets: int = 1024,
+    slice_words: int = 1 << 22,
 ) -> tuple[DataFrame, DataFrame]:
     """Decides which words of which documents go to which output shard, and in which order.
 
-    Returns ``draws`` (id, ``pass``, ``words``, ``shard``, ``position_key``) and ``sizes`` (id, source, ``size``, ``source_size``,
-    ``target``), one row per row of ``docs``.
+    Returns ``draws`` (id, source, ``pass``, ``words``, ``shard``, ``slice``, ``position_key``) and ``sizes`` (id, source,
+    ``size``, ``source_size``, ``target``), one row per document.
 
     ``weights`` repeat over the sources in code point order, null last. The mix
     is as large as the input. A source's documents stand in random order (a
@@ -78,10 +79,13 @@ def draw_mixture(
     ``words`` words. Sorting a shard by ``position_key`` shuffles it.
 
     Null and empty texts have size 0 and are never drawn; an empty table gives
-    empty results; equal ids with equal texts are drawn like other documents.
+    empty results. Rows with an equal id and source are one document, which is
+    always taken whole.
 
     The driver sees one row per source. Documents are numbered in ``buckets``
     ranges of the hash, so a source with most of the rows is spread as well.
+    Blocks are longer where there would be more than 500 million of them, and
+    shards of more than ``slice_words`` words are written in slices.
     """
     spark = docs.sparkSession
     sized = cut_lineage(
@@ -89,7 +93,10 @@ def draw_mixture(
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
-        ).withColumn("at", F.xxhash64("id", F.lit(seed)))
+        )
+        .groupBy("id", "source")
+        .agg(F.sum("size").alias("size"), (F.count(F.lit(1)) > 1).alias("repeated"))
+        .withColumn("at", F.xxhash64("id", F.lit(seed)))
     )
     bucketed = sized.withColumn("bucket", F.pmod("at", F.lit(buckets)))
     parts = cut_lineage(bucketed.groupBy("source", "bucket").agg(F.sum("size").alias("words")))
@@ -103,6 +110,7 @@ def draw_mixture(
     while sum(sizes) / block_words > 5e8:
         block_words *= 2
     words = [round(t) for t in targets]
+    slices = max(1, -(-sum(words) // (shards * slice_words)))
     quotas = np.array([-(-w // block_words) for w in words], dtype=np.int64)
     ends = split_quotas(quotas, shards, np.random.default_rng(seed)).cumsum(axis=1) if sources else []
     plan = spark.createDataFrame(
@@ -120,7 +128,7 @@ def draw_mixture(
             "within", F.expr("sum(size) over (partition by source, bucket order by at, id rows unbounded preceding) - size")
         )
         .join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-        .select("id", "source", "size", (F.col("before") + F.col("within")).alias("begin"))
+        .select("id", "source", "size", "repeated", (F.col("before") + F.col("within")).alias("begin"))
     )
     planned = placed.join(F.broadcast(plan.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     taken = F.element_at("ends", -1)
@@ -131,9 +139,11 @@ def draw_mixture(
         .withColumn("shard", F.expr("size(filter(ends, e -> e <= a)) - 1"))
         .selectExpr(
             "id",
+            "source",
             "pass",
-            "least(size, element_at(ends, -1) - a) as words",
+            "if(repeated, size, least(size, element_at(ends, -1) - a)) as words",
             "shard",
+            f"pmod(xxhash64(id, pass, {seed + 1}), {slices}) as slice",
             f"xxhash64(id, pass, {seed}) as position_key",
         )
         .withColumnRenamed("id", id_col)
@@ -147,19 +157,22 @@ def first_words(text: Column, words: Column) -> Column:
     return F.rtrim(F.array_join(F.slice(each, 1, words.cast("int")), ""))
 
 
-def write_order(docs: DataFrame, draws: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def write_order(
+    docs: DataFrame, draws: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
     """The mix itself: the columns of ``docs`` for every draw, shard by shard in shuffled order.
 
-    A document that a draw takes whole keeps its text as it is.
+    A document that a draw takes whole keeps its text as it is. Each slice of a
+    shard is a random share of it.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    drawn = draws.withColumnRenamed(id_col, "id").select("id", "words", "shard", "position_key")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.col(source_col).alias("row_source"))
+    drawn = draws.withColumnRenamed(id_col, "id").select("id", "source", "words", "shard", "slice", "position_key")
     text = F.col("row")[text_col]
-    cut = F.when(F.col("words") == word_count(text), text).otherwise(first_words(text, F.col("words")))
+    cut = F.when(F.col("words") >= word_count(text), text).otherwise(first_words(text, F.col("words")))
     return (
-        rows.join(drawn, "id")
+        rows.join(drawn, (F.col("row_id") == F.col("id")) & F.col("row_source").eqNullSafe(F.col("source")))
         .withColumn("row", F.col("row").withField(f"`{text_col}`", cut))
-        .repartition("shard")
-        .sortWithinPartitions("shard", "position_key")
+        .repartition("shard", "slice")
+        .sortWithinPartitions("shard", "slice", "position_key")
         .select("row.*")
     )

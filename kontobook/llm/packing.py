@@ -28,6 +28,12 @@ _BYTES = {b: chr(b) for b in _PRINTED} | {
 }
 
 
+def _plain_word(text: str) -> str:
+    """The word in lower case if the tokenizer takes it whole: nothing but letters, and not changed by normalising."""
+    lower = text.lower() if text.isascii() else "".join(map(str.lower, text))
+    return lower if lower.isalpha() and unicodedata.is_normalized("NFC", text) else ""
+
+
 class WordIds(dict):
     """Token ids (little-endian, 32 bits each) of stretches of text between white space.
 
@@ -51,11 +57,10 @@ class WordIds(dict):
         return found
 
     def _ids(self, text: str) -> bytes:
-        lower = text.lower() if text.isascii() else "".join(map(str.lower, text))
-        if lower.isalpha() and unicodedata.is_normalized("NFC", text):
+        if lower := _plain_word(text):
             tokens = self.model.tokenize("".join(map(_BYTES.__getitem__, lower.encode())))
             ids = [t.id for t in tokens]
-        elif ends := _PUNCTUATED.fullmatch(text):
+        elif (ends := _PUNCTUATED.fullmatch(text)) and _plain_word(ends[1]):
             return self[ends[1].encode()] + self[ends[2].encode()]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -47,11 +47,18 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document a mix of the sources in weights 5, 2, 1 takes, repeats counted."""
+    """How many words of each document a mix of the sources in weights 5, 2, 1 takes, repeats counted, and for which shards."""
     draws, sizes = draw_mixture(_table(spark, source_dir, "documents"))
-    taken = draws.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = draws.groupBy("doc_id").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards")
+    )
     return sizes.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast("array<struct<shard:int,words:bigint>>")).alias("shards"),
     )
 
 

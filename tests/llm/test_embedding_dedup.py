@@ -37,6 +37,13 @@ def test_links_match_all_pairs(spark):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_short_vectors(spark):
+    rows = [(1, [1.0], 1), (2, [2.0], 1), (3, [-1.0], 1), (4, [1.0, 0.0], 1), (5, [5.0, 0.1], 1), (6, [0.0, 1.0], 1), (7, [1.0] * 3, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7)}
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(table).count() == 0
