@@ -90,9 +90,11 @@ def stored_ledger_reports(
     """Stores the ledger by month, then reports on a range of its months.
 
     Returns the figures; the range's lists of transactions are stored in
-    ``range_lists`` beside the ledger.
+    ``range_lists`` beside the ledger. The folder is this job's own, so that it
+    doesn't replace a ledger that others read.
     """
-    ledger = build_ledger(spark, source_dir)
+    folder = store_path(spark, source_dir, "range_reports")
+    ledger = build_ledger(spark, source_dir, folder)
     first, last = _months(ledger, first, last)
-    write_range_lists(ledger, store_path(spark, source_dir, "range_lists"), first, last)
+    write_range_lists(ledger, f"{folder}/range_lists", first, last)
     return range_reports(ledger, landing(spark, source_dir).budgets(), first, last)

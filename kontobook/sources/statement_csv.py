@@ -51,11 +51,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def decode_statement(raw: bytes) -> str:
-    """Text of a statement file: byte-order mark first, then UTF-8 if valid, else Latin-1."""
-    if raw.startswith(b"\xff\xfe") or raw.startswith(b"\xfe\xff"):
-        return raw.decode("utf-16")
-    if raw.startswith(b"\xef\xbb\xbf"):
-        return raw[3:].decode("utf-8")
+    """Text of a statement file: by its byte-order mark, else UTF-8 if valid, else Latin-1.
+
+    Of a UTF-16 file that was cut off or damaged, all readable characters count;
+    a damaged UTF-8 file is read as Latin-1.
+    """
+    if raw.startswith((b"\xff\xfe", b"\xfe\xff")):
+        return raw[: len(raw) // 2 * 2].decode("utf-16", "replace")
+    raw = raw.removeprefix(b"\xef\xbb\xbf")
     try:
         return raw.decode("utf-8")
     except UnicodeDecodeError:
@@ -68,6 +71,7 @@ def parse_statement(text: str) -> tuple[list[str], list[dict[str, str | None]]]:
     Fields are matched by header name; a whole-field missing marker or an
     absent column gives None. Quoted fields keep commas, quotes and line breaks.
     """
+    csv.field_size_limit(sys.maxsize)  # details may be of any length
     records = csv.reader(io.StringIO(text, newline=""))
     header = next(records, [])
     rows = []
@@ -140,6 +144,12 @@ def read_statement_folders(root: str, deliveries: DataFrame, files_per_task: int
     return paths.mapInPandas(_parser(root), RAW_ROW_SCHEMA)
 
 
+def parse_statement_files(root: str, files: DataFrame) -> DataFrame:
+    """Raw text rows of files (account_id, file_id, file_name) below ``root``, whatever headers they have."""
+    path = F.concat_ws("/", F.col("account_id").cast("string"), "file_name")
+    return files.select("account_id", "file_id", path.alias("path")).mapInPandas(_parser(root.rstrip("/")), RAW_ROW_SCHEMA)
+
+
 def list_statement_files(spark: SparkSession, root: str) -> DataFrame:
     """(account_id, file_name, file_id) of every '.csv' file in the account folders below ``root``.
 
