@@ -698,7 +698,37 @@ SELECT *, CAST(spent AS DOUBLE) / months AS avg_spent FROM grouped WHERE months
 
 
 # Query name -> reference SQL, for the queries whose result is exactly stated.
+LEDGER_RECONCILIATION_SQL = f"""
+WITH amounts AS ({PARSE_AMOUNTS_SQL}),
+     booked AS (SELECT file_id, count(*) AS n, sum(amount) AS total FROM amounts GROUP BY file_id),
+     sums AS (
+       SELECT f.file_id, f.account_id, b.opening_balance, b.closing_balance, coalesce(n, 0)::BIGINT AS bookings,
+              coalesce(total, 0)::DECIMAL(38, 2) AS booked,
+              (b.closing_balance - b.opening_balance - coalesce(total, 0))::DECIMAL(38, 2) AS difference
+       FROM statement_files f LEFT JOIN statement_balances b USING (file_id) LEFT JOIN booked USING (file_id))
+SELECT *, CASE WHEN difference IS NULL THEN 'unknown' WHEN difference = 0 THEN 'balanced' ELSE 'off' END AS status
+FROM sums"""
+
+DAILY_BALANCES_SQL = f"""
+WITH ledger AS ({BUILD_LEDGER_SQL}),
+     days AS (
+       SELECT f.*, b.opening_balance, unnest(generate_series(period_start, period_end, INTERVAL 1 DAY))::DATE AS day
+       FROM statement_files f JOIN statement_balances b USING (file_id)
+       WHERE b.opening_balance IS NOT NULL AND f.file_id IN (SELECT file_id FROM ({CURRENT_DELIVERIES_SQL}))
+         AND f.account_id NOT IN (SELECT account_id FROM ({REJECTED_ACCOUNTS_SQL}))),
+     chosen AS (
+       SELECT * FROM days
+       QUALIFY row_number() OVER (PARTITION BY account_id, day
+                                  ORDER BY period_end - period_start, received_at DESC, file_id DESC) = 1)
+SELECT c.account_id, c.day, c.file_id,
+       (any_value(c.opening_balance) + coalesce(sum(l.amount), 0))::DECIMAL(38, 2) AS balance
+FROM chosen c LEFT JOIN ledger l
+  ON l.file_id = c.file_id AND (l.date <= c.day OR (l.date IS NULL AND c.day = c.period_end))
+GROUP BY c.account_id, c.day, c.file_id"""
+
 REFERENCE_SQL = {
+    "ledger_reconciliation": LEDGER_RECONCILIATION_SQL,
+    "daily_balances": DAILY_BALANCES_SQL,
     "current_deliveries": CURRENT_DELIVERIES_SQL,
     "parse_amounts": PARSE_AMOUNTS_SQL,
     "parse_dates": PARSE_DATES_SQL,

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontobook.operators import listings, partners, periods, restated, reviews, rules, spend, summaries, trends
+from kontobook.operators import balances, listings, partners, periods, restated, reviews, rules, shifts, spend, summaries, trends
 from kontobook.operators.accounts import counterparty_clusters as clusters_of
-from kontobook.operators.ledger import categorize_lines
+from kontobook.operators.ledger import categorize_lines, rejected_account_ids
 from kontobook.plans.common import landing, ledger_of
 from kontobook.schema import UNCATEGORIZED
 from kontobook.session import cut_lineage
@@ -221,3 +221,21 @@ def category_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
 def recurring_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counterparties paid in three or more consecutive calendar months, per account."""
     return partners.recurring_payments(ledger_of(spark, source_dir))
+
+
+def ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each delivery's bookings add up to the balances it states."""
+    src = landing(spark, source_dir)
+    return balances.ledger_reconciliation(src.files(), src.lines(), src.balances())
+
+
+def daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account's balance at the end of each day its statements cover."""
+    src = landing(spark, source_dir)
+    rejected = rejected_account_ids(src.lines(), src.files())
+    return balances.daily_balances(ledger_of(spark, source_dir), src.files(), src.balances(), rejected)
+
+
+def spending_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months from which an account lastingly spends more or less on a category."""
+    return shifts.spending_shifts(ledger_of(spark, source_dir))

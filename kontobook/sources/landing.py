@@ -29,6 +29,9 @@ class Landing:
     def files(self) -> DataFrame:
         return self.table("statement_files")
 
+    def balances(self) -> DataFrame:
+        return self.table("statement_balances")
+
     def accounts(self) -> DataFrame:
         return self.table("accounts")
 

@@ -11,6 +11,7 @@ import duckdb
 LANDING_TABLES = [
     "statement_lines",
     "statement_files",
+    "statement_balances",
     "category_rules",
     "budget_limits",
     "accounts",
