@@ -78,8 +78,8 @@ def matched_rule(text: str, rules: list[Rule]) -> Column:
     A struct with the rule's priority, category and subcategory; null if no rule
     matches. A keyword with a word character can match only where its first word
     is a word of the text. So the text is cut into words, each word is looked up
-    in a hash table of the keywords' first words, and the candidates found are
-    confirmed with their own regular expressions. The cost follows the text's
+    in a hash table of the keywords' first words, and candidates with more than
+    that word are confirmed with their own regular expressions. The cost follows the text's
     length, however many rules there are. A keyword that a later rule repeats
     can't win there and is left out.
     """
@@ -92,7 +92,8 @@ def matched_rule(text: str, rules: list[Rule]) -> Column:
             "priority": rule.priority,
             "category": rule.category,
             "subcategory": rule.subcategory or "",
-            "regex": keyword_regex(rule.needle),
+            # The lookup alone tells whether a single word is there.
+            "regex": "" if rule.needle == first_word(rule.needle) else keyword_regex(rule.needle),
         }
         if word := first_word(rule.needle):
             table[zlib.crc32(word.encode()) % size].setdefault(word, []).append(entry)
@@ -105,7 +106,7 @@ def matched_rule(text: str, rules: list[Rule]) -> Column:
     words = f"array_distinct(regexp_extract_all({text}, {sql_string(WORD_CHAR + '+')}, 0))"
     slot = f"get({slots_sql}, cast(crc32(cast(w as binary)) % {size} as int))"
     found = f"flatten(flatten(transform({words}, w -> transform(filter({slot}, e -> e.word = w), e -> e.rules))))"
-    confirmed = f"filter(array_sort(concat({found}, {anywhere_sql})), r -> {text} RLIKE r.regex)"
+    confirmed = f"filter(array_sort(concat({found}, {anywhere_sql})), r -> r.regex = '' OR {text} RLIKE r.regex)"
     return F.expr(f"get({confirmed}, 0)")
 
 

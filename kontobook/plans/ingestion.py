@@ -14,10 +14,10 @@ from kontobook.operators import deliveries as dlv
 from kontobook.operators import ledger as led
 from kontobook.operators import rules as rls
 from kontobook.operators.accounts import account_overview as overview_of
-from kontobook.plans.common import landing, ledger_and_rejected, ledger_of, store_path
+from kontobook.plans.common import landing, ledger_of, store_path, write_ledger
 from kontobook.schema import LEDGER_COLUMNS
 from kontobook.session import cut_lineage
-from kontobook.sources.ledger_store import read_ledger, write_partitioned_by_month, write_table
+from kontobook.sources.ledger_store import write_partitioned_by_month, write_table
 from kontobook.sources.statement_csv import list_statement_files, read_statement_folders
 
 
@@ -89,11 +89,7 @@ def build_ledger(spark: SparkSession, source_dir: str, output_dir: str | None =
     ``output_dir`` each landing folder has a place of its own below the shared
     checkpoint folder; runs at the same time need different places.
     """
-    ledger, rejected = ledger_and_rejected(spark, source_dir)
-    ledger_path = f"{output_dir.rstrip('/')}/ledger" if output_dir else store_path(spark, source_dir, "ledger")
-    write_partitioned_by_month(ledger, ledger_path)
-    write_table(rejected, f"{ledger_path.removesuffix('/ledger')}/rejected_accounts")
-    return read_ledger(spark, ledger_path)
+    return write_ledger(spark, source_dir, output_dir or store_path(spark, source_dir, "built"))
 
 
 def ledger_from_folders(spark: SparkSession, root: str, rules: DataFrame, output_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontobook.operators import listings, partners, periods, spend, summaries, trends
-from kontobook.plans.common import landing, ledger_and_rejected, store_path
-from kontobook.sources.ledger_store import read_ledger, write_partitioned_by_month, write_table
+from kontobook.plans.common import landing, store_path, write_ledger
+from kontobook.sources.ledger_store import write_table
 
 Report = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -69,11 +69,7 @@ def monthly_totals(ledger: DataFrame) -> DataFrame:
 def monthly_report_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ledger, write every report below ``output_dir``; return (report, path, rows)."""
     out = (output_dir or store_path(spark, source_dir, "reports")).rstrip("/")
-    ledger, rejected = ledger_and_rejected(spark, source_dir)
-    ledger_path = f"{out}/ledger"
-    write_partitioned_by_month(ledger, ledger_path)
-    write_table(rejected, f"{out}/rejected_accounts")
-    stored = read_ledger(spark, ledger_path)
+    stored = write_ledger(spark, source_dir, out)
     budgets = landing(spark, source_dir).budgets()
     status = []
     write_table(monthly_totals(stored), f"{out}/monthly_totals")

@@ -14,6 +14,7 @@ from kontobook.operators.slices import period_slice
 from kontobook.plans.common import landing, store_path
 from kontobook.plans.ingestion import build_ledger
 from kontobook.sources.ledger_store import write_table
+from kontobook.sources.text_index import index_texts, indexed_search
 
 #: Columns that tell a report's rows apart, with their value in reports that lack them.
 KEYS = {"account_id": None, "year_month": None, "category": "", "subcategory": "", "rank": 0}
@@ -98,3 +99,11 @@ def stored_ledger_reports(
     first, last = _months(ledger, first, last)
     write_range_lists(ledger, f"{folder}/range_lists", first, last)
     return range_reports(ledger, landing(spark, source_dir).budgets(), first, last)
+
+
+def indexed_search_transactions(spark: SparkSession, source_dir: str, q: str = "markt") -> DataFrame:
+    """Stores the ledger and an index of its texts, then finds the transactions that hold ``q``."""
+    folder = store_path(spark, source_dir, "searched")
+    build_ledger(spark, source_dir, folder)
+    index_texts(spark, f"{folder}/ledger", f"{folder}/text_index")
+    return indexed_search(spark, f"{folder}/ledger", f"{folder}/text_index", q)
