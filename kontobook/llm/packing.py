@@ -30,7 +30,9 @@ _BYTES = {b: chr(b) for b in _PRINTED} | {
 
 def _plain_word(text: str) -> str:
     """The word in lower case if the tokenizer takes it whole: nothing but letters, and not changed by normalising."""
-    lower = text.lower() if text.isascii() else "".join(map(str.lower, text))
+    if text.isascii():
+        return text.lower() if text.isalpha() else ""
+    lower = "".join(map(str.lower, text))
     return lower if lower.isalpha() and unicodedata.is_normalized("NFC", text) else ""
 
 
@@ -58,8 +60,8 @@ class WordIds(dict):
 
     def _ids(self, text: str) -> bytes:
         if lower := _plain_word(text):
-            tokens = self.model.tokenize("".join(map(_BYTES.__getitem__, lower.encode())))
-            ids = [t.id for t in tokens]
+            spelled = lower if lower.isascii() else "".join(map(_BYTES.__getitem__, lower.encode()))
+            ids = [t.id for t in self.model.tokenize(spelled)]
         elif (ends := _PUNCTUATED.fullmatch(text)) and _plain_word(ends[1]):
             return self[ends[1].encode()] + self[ends[2].encode()]
         else:
