@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontobook.operators import balances, listings, partners, periods, restated, reviews, rules, shifts, spend, summaries, trends
+from kontobook.operators import balances, listings, partners, periods, refunds, restated, reviews, rules, shifts, spend, summaries, trends
 from kontobook.operators.accounts import counterparty_clusters as clusters_of
 from kontobook.operators.ledger import categorize_lines, rejected_account_ids
 from kontobook.plans.common import landing, ledger_of
@@ -239,3 +239,8 @@ def daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
 def spending_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months from which an account lastingly spends more or less on a category."""
     return shifts.spending_shifts(ledger_of(spark, source_dir))
+
+
+def matched_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The purchase that each refund pays back."""
+    return refunds.matched_refunds(ledger_of(spark, source_dir))

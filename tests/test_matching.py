@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 
 from kontobook.operators.misspellings import likely_names
+from kontobook.operators.refunds import matched_refunds, pay_back, still_useful
 from kontobook.operators.shifts import level_changes, spending_shifts
 from kontobook.operators.transfers import match_transfers
 
@@ -45,6 +46,37 @@ def test_transfers_are_matched_once_and_in_order(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_refunds_pay_back_the_latest_purchase_that_is_large_enough(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        amount = Decimal(rng.choice([-30, -20, -10, -10, 10, 15, 0]))
+        kind = "transfer" if i % 50 == 0 else "expense" if amount < 0 else "income"
+        date = DAY + dt.timedelta(rng.randrange(60)) if i % 40 else None
+        rows.append((i % 2, rng.choice(["Shop", " shop", "Kiosk", "", None]), date, rng.randrange(4), i, amount, kind, f"c{i % 5}"))
+    key = lambda r: (r[0], (r[1] or "").strip().lower())
+    dated = [r for r in rows if r[2] and key(r)[1]]
+    expected, paid = set(), set()
+    for r in sorted((r for r in dated if r[6] == "income" and r[5] > 0), key=lambda r: r[2:5]):
+        open_ = [p for p in dated if p[6] == "expense" and key(p) == key(r) and p[2] <= r[2] and -p[5] >= r[5] and p[3:5] not in paid]
+        if open_:
+            p = max(open_, key=lambda p: p[2:5])
+            paid.add(p[3:5])
+            expected.add((*key(r), *r[3:5], r[2], r[5], *p[3:5], p[2], p[7], -p[5]))
+    schema = (
+        "account_id long, partner_name string, date date, file_id long, line_no int, amount decimal(18,2), type string, category string"
+    )
+    assert set(map(tuple, matched_refunds(spark.createDataFrame(rows, schema)).collect())) == expected and len(expected) > 50
+
+
+def test_forgotten_purchases_are_never_missed():
+    rng = random.Random(8)
+    bookings = [(rng.random() < 0.1, rng.randrange(1, 50), i) for i in range(3000)]
+    refunds = sum(b[0] for b in bookings)
+    assert list(pay_back(bookings, refunds, prune_at=20)) == list(pay_back(bookings, refunds))
+    assert len(still_useful([(rng.randrange(50), i) for i in range(3000)], 3)) < 100
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
