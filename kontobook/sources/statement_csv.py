@@ -182,71 +182,3 @@ def check_standard_headers(rows: DataFrame) -> None:
     missing = set(STANDARD_HEADERS) - seen
     if seen and missing:
         raise ValueError(f"standard headers absent from every file: {sorted(missing)}")
-
-
-def union_statements(frames: list[DataFrame]) -> DataFrame:
-    """Stack statement frames by column name; absent columns become null and duplicates stay."""
-    if not frames:
-        raise ValueError("no statement frames to stack")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
-def normalize_columns(raw: DataFrame) -> DataFrame:
-    """Rename the export headers to column names and drop other columns.
-
-    A standard header the frame lacks becomes a null text column; a frame
-    lacking all of them raises.
-    """
-    present = [h for h in STANDARD_HEADERS if h in raw.columns]
-    if not present:
-        raise ValueError("none of the statement headers is present")
-    return raw.select(
-        *[
-            (F.col(f"`{h}`") if h in raw.columns else F.lit(None).cast("string")).alias(HEADER_TO_COLUMN[h])
-            for h in STANDARD_HEADERS
-        ]
-    )
-
-
-def _parse_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            parts = path.rstrip("/").split("/")
-            header, rows = parse_statement(decode_statement(bytes(content)))
-            for line_no, row in enumerate(rows, start=1):
-                out.append({"folder": parts[-2], "file_name": parts[-1], "line_no": line_no,
-                            **row, "headers": header})
-        yield pd.DataFrame(out, columns=_FOLDER_COLUMNS)
-
-
-FOLDER_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("folder", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        *[f for f in RAW_ROW_SCHEMA.fields if f.name not in ("account_id", "file_id", "line_no")],
-    ]
-)
-_FOLDER_COLUMNS = [f.name for f in FOLDER_ROW_SCHEMA.fields]
-
-
-def read_statement_tree(spark, root: str) -> DataFrame:
-    """Raw rows of every '*.csv' file below ``root`` (one folder per account), without a delivery table.
-
-    Files are listed and loaded by Spark's binary file source and parsed on
-    the executors like read_statement_folders; ``folder`` is the account
-    folder's name. Spark's file listing skips names starting with '_' or '.';
-    use read_statement_folders with a delivery table to read those too.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .load(root)
-        .select("path", "content")
-    )
-    return files.mapInPandas(_parse_contents, FOLDER_ROW_SCHEMA)

@@ -1,4 +1,4 @@
-"""Slices, shares, budget lookup and stacking of statement frames."""
+"""Slices, shares and budget lookup."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from decimal import Decimal
 from kontobook.operators.ledger import classify_type, with_month
 from kontobook.operators.slices import month_slice, recent_months_slice, type_slice, ytd_slice
 from kontobook.operators.spend import attach_budgets, share_of_total
-from kontobook.sources.statement_csv import normalize_columns, union_statements
 from landing_rows import budgets_frame
 
 DDL = "account_id bigint, date date, amount decimal(18,2), category string"
@@ -44,12 +43,3 @@ def test_share_and_budgets(spark):
     budgets = budgets_frame(spark, [("Food", 100), ("Kids", None)])
     got = {r.category: r.budget for r in attach_budgets(spend, budgets).collect()}
     assert got == {"Food": Decimal("100.00"), "Travel": Decimal("0.00"), "Kids": Decimal("0.00")}
-
-
-def test_stack_and_normalize(spark):
-    a = spark.createDataFrame([("01.01.2025", "x", "1")], "`Booking Date` string, `Partner Name` string, Amount string")
-    b = spark.createDataFrame([("2", "EUR", "y")], "Amount string, Currency string, `Extra` string")
-    stacked = normalize_columns(union_statements([a, b]))
-    assert stacked.columns == ["booking_date", "partner_name", "amount", "currency", "booking_details"]
-    got = sorted((tuple(r) for r in stacked.collect()), key=lambda t: t[2])
-    assert got == [("01.01.2025", "x", "1", None, None), (None, None, "2", "EUR", None)]

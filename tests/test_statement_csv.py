@@ -14,7 +14,6 @@ from kontobook.sources.statement_csv import (
     check_standard_headers,
     decode_statement,
     read_statement_folders,
-    read_statement_tree,
 )
 
 HEADER = ["Booking Date", "Partner Name", "Amount", "Currency", "Booking details"]
@@ -84,9 +83,3 @@ def test_missing_header_everywhere_fails(spark, tree):
     deliveries = spark.createDataFrame([(2, 23, "f.csv")], "account_id bigint, file_id bigint, file_name string")
     with pytest.raises(ValueError):
         check_standard_headers(read_statement_folders(tree, deliveries))
-
-
-def test_tree_reader_lists_csv_files(spark, tree):
-    got = read_statement_tree(spark, tree).select("folder", "file_name").distinct().collect()
-    names = sorted((r.folder, r.file_name) for r in got)
-    assert names == [("1", "a.csv"), ("1", "b.csv"), ("2", "d.csv"), ("2", "e.csv"), ("2", "f.csv")]
