@@ -116,13 +116,15 @@ class Table:
 
     def lines(self) -> list[str]:
         widths: Counter[int] = Counter()
+        # Columns that are empty in all rows come from cells wider than the table.
+        used = sorted({at for row in self.rows for at, cell in enumerate(row) if any(cell)})
         for row in self.rows:
             for at, cell in enumerate(row):
                 widths[at] = max(widths[at], *(len(x) for x in cell if len(x) <= WIDEST), 0)
         return [
-            "  ".join(text.ljust(widths[at]) for at, text in enumerate(line)).rstrip(" ")
+            "  ".join(text.ljust(widths[at]) for at, text in zip(used, line)).rstrip(" ")
             for row in self.rows
-            for line in zip_longest(*row, fillvalue="")
+            for line in zip_longest(*(row[at] for at in used if at < len(row)), fillvalue="")
         ]
 
 

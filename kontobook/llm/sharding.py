@@ -58,7 +58,8 @@ def number_in_shard(placed: DataFrame, shard_col: str, id_col: str, slot_col: st
 
     A shard's rows are numbered in ``buckets`` hash ranges, and each range
     begins where the one before it ends, so no task holds a whole shard. Rows
-    that are equal in shard and id are numbered in any order.
+    that are equal in shard and id are numbered in any order, and rows without a
+    shard are numbered among themselves.
     """
     rows = placed.drop(slot_col).select(
         F.struct("*").alias("row"),
@@ -69,11 +70,11 @@ def number_in_shard(placed: DataFrame, shard_col: str, id_col: str, slot_col: st
     begins = (
         rows.groupBy("shard", "bucket")
         .agg(F.count(F.lit(1)).alias("n"))
-        .selectExpr("shard", "bucket", "sum(n) over (partition by shard order by bucket) - n as begin")
+        .selectExpr("shard as s", "bucket as b", "sum(n) over (partition by shard order by bucket) - n as begin")
     )
     number = F.expr("row_number() over (partition by shard, bucket order by id) - 1")
     return (
         rows.withColumn("number", number)
-        .join(begins, ["shard", "bucket"])
+        .join(begins, F.col("shard").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
         .select("row.*", (F.col("begin") + F.col("number")).alias(slot_col))
     )
