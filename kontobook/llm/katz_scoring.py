@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -14,16 +15,12 @@ from pyspark.sql import functions as F
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _END = b"\n"  # stands for the end of a text; no word holds a line break
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_RARE = 1 << 48  # numbers of common words are below, those of other words are hashes above
+_ALONE = -1  # in place of a pair's second word: the first one alone
+#: Words whose numbers a task remembers.
+REMEMBERED = 1 << 18
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-#: Bigram counts of a part, and the words whose counts it needs.
-PAIRS = "before array<long>, word array<long>, n array<long>, few array<long>, rare array<long>"
-#: What a part's words and pairs add to a score, its common pairs once more, and its sums by common first word.
-GAINS = (
-    "key array<long>, count array<int>, gain array<float>, place array<int>, "
-    "often array<long>, often_gain array<double>, often_place array<long>, "
-    "first array<long>, total array<double>, held array<double>, lower array<double>"
-)
 
 
 def good_turing(few: np.ndarray) -> np.ndarray:
@@ -51,61 +48,82 @@ def _kept(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return counts * np.where(counts > DISCOUNTED, 1.0, shares[np.minimum(counts, DISCOUNTED)])
 
 
+def _none(kind: type = float) -> np.ndarray:
+    return field(default_factory=lambda: np.zeros(0, kind))
+
+
 @dataclass
 class KatzModel:
-    """What every task needs; its size is bounded, as all keys but the most common stay in the table at ``path``.
+    """What every task needs; its size is bounded, as all but the most common words and pairs stay in the tables at ``path``.
 
-    Keys stand for words and for pairs of a word and the one before it. What a
-    known key adds to a text's score is its gain; pairs have no count.
+    Common words are numbered by falling count. What a known word or pair adds
+    to a text's score is its gain.
     """
 
     path: str
     parts: int
     tokens: int
     distinct: int
-    words: np.ndarray  # keys of the common words, ascending
-    word_counts: np.ndarray
+    hashes: np.ndarray  # of the common words, ascending
+    numbers: np.ndarray  # of the same words
+    counts: np.ndarray  # of the common words, by number; so are gains and after
     word_shares: np.ndarray
-    pair_shares: np.ndarray
     word_total: float = 1.0  # what the words' discounted counts are divided by
     unknown: float = 1.0  # probability of all unknown words together
-    after: np.ndarray = field(default_factory=lambda: np.zeros(0))  # what the gains of pairs lack, by common first word
-    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # common words and pairs, ascending
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    gains: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    pair_shares: np.ndarray = _none()
+    gains: np.ndarray = _none()
+    after: np.ndarray = _none()  # what the gains of pairs lack, by their first word
+    pairs: np.ndarray = _none(np.int64)  # the common ones, ascending
+    pair_gains: np.ndarray = _none()
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         """Unigram model by a known word's count."""
         return _kept(counts, self.word_shares) / self.word_total
 
 
-def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all words, an end after each text, and the number of tokens of each text."""
-    words: list[bytes] = []
-    lengths = []
-    for text in texts:
-        found = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
-        words += found
-        words.append(_END)
-        lengths.append(len(found) + 1)
-    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    return keys.view(np.int64) >> 16, np.array(lengths, dtype=np.int64)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, token keys and token numbers of documents, in blocks of about ``tokens`` tokens."""
-    held, size = [], 0
-    for batch in batches:
-        ids, texts = np.asarray(batch.column(0)), batch.column(1)
-        for at in range(0, len(ids), 512):
-            keys, lengths = _tokens(texts.slice(at, 512).to_pylist())
-            held.append((ids[at : at + 512], keys, lengths))
-            size += len(keys)
-            if size >= tokens:
-                yield tuple(map(np.concatenate, zip(*held)))
-                held, size = [], 0
-    if held:
-        yield tuple(map(np.concatenate, zip(*held)))
+class _Numbers(dict):
+    """Numbers of words; remembers those met lately."""
+
+    def __init__(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        super().__init__()
+        self.hashes, self.numbers = memoryview(hashes), memoryview(numbers)
+
+    def __missing__(self, word: bytes) -> int:
+        key = _RARE | xxhash.xxh3_64_intdigest(word) >> 16
+        at = bisect_left(self.hashes, key)
+        number = self.numbers[at] if at < len(self.hashes) and self.hashes[at] == key else key
+        self[word] = number
+        return number
+
+    def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all words, an end after each text, and the number of tokens of each text."""
+        words: list[bytes] = []
+        lengths = []
+        for text in texts:
+            found = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
+            words += found
+            words.append(_END)
+            lengths.append(len(found) + 1)
+        if len(self) > REMEMBERED:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words)), np.array(lengths, dtype=np.int64)
+
+    def blocks(
+        self, batches: Iterator[pa.RecordBatch], tokens: int = 1 << 19
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids, words and token numbers of documents, in blocks of about ``tokens`` tokens."""
+        held, size = [], 0
+        for batch in batches:
+            ids, texts = np.asarray(batch.column(0)), batch.column(1)
+            for at in range(0, len(ids), 256):
+                words, lengths = self.tokens(texts.slice(at, 256).to_pylist())
+                held.append((ids[at : at + 256], words, lengths))
+                size += len(words)
+                if size >= tokens:
+                    yield tuple(map(np.concatenate, zip(*held)))
+                    held, size = [], 0
+        if held:
+            yield tuple(map(np.concatenate, zip(*held)))
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -123,28 +141,48 @@ def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
 
-def _before(keys: np.ndarray) -> np.ndarray:
-    """The token before each; before a text stands the end of another."""
-    return np.roll(keys, 1)
-
-
-def _part(before: np.ndarray, pairs: np.ndarray, common: np.ndarray, parts: int) -> np.ndarray:
-    """All pairs that begin with a rare word are in its part; those of a common word are spread."""
-    mixed = np.where(common, pairs, before).view(np.uint64) * _MIX
-    return ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.uint16 if parts <= 65536 else np.int64)
+def _part(before: np.ndarray, words: np.ndarray, parts: int) -> np.ndarray:
+    """All pairs that begin with a rare word are in its part, with those of common words before it; others are spread."""
+    key = np.where(before >= _RARE, before, np.where(words >= _RARE, words, before << 31 | words))
+    return ((key.view(np.uint64) * _MIX >> np.uint64(33)) % np.uint64(parts)).astype(np.uint16 if parts <= 65536 else np.int64)
 
 
 def _slices(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each part that occurs, with the places at which it does, in order."""
-    order = np.argsort(part, kind="stable")
-    for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        yield int(part[places[0]]), places
+    if len(part):
+        order = np.argsort(part, kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            yield int(part[places[0]]), places
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Arrays in few bytes: the lowest bytes of all numbers lie together, then the next ones, and so on."""
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns]
+    head = " ".join(f"{c.dtype.char}{len(c)}" for c in columns)
+    return f"{head}\n".encode() + pa.compress(b"".join(planes), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> list[np.ndarray]:
+    head, _, body = data.partition(b"\n")
+    kinds = [(np.dtype(c[:1]), int(c[1:])) for c in head.decode().split(" ")]
+    planes = np.frombuffer(pa.decompress(body, sum(k.itemsize * n for k, n in kinds), "zstd", asbytes=True), np.uint8)
+    columns, at = [], 0
+    for kind, n in kinds:
+        own = planes[at : at + kind.itemsize * n].reshape(kind.itemsize, n)
+        columns.append(np.ascontiguousarray(own.T).view(kind).reshape(n))
+        at += own.size
+    return columns
+
+
+def _joined(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    """The arrays of several rows behind each other."""
+    return [np.concatenate(c) for c in zip(*[_unpack(row.as_py()) for row in packed])]
 
 
 def fit_katz(
     docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", common: int = 1 << 20, part_tokens: int = 1 << 20
 ) -> KatzModel:
-    """Counts words and bigrams of all documents, and stores what each adds to a score below ``path``.
+    """Counts words and bigrams of all documents, and stores them below ``path``.
 
     A-Z is lower-cased; words stand between spaces, tabs and line breaks; the end
     of a text is a token, and it also stands before the first word. Null texts
@@ -153,147 +191,148 @@ def fit_katz(
     no part has to answer for them; this changes no score. An empty table gives
     a model in which every word is unknown.
 
-    Words are known by 48-bit hashes, pairs by 64-bit ones. Each task adds up its
-    documents' n-grams before they are shuffled.
+    Rare words are known by 48-bit hashes. Each task adds up its documents'
+    n-grams before they are shuffled, and packs them into one row for each part.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, _ in _blocks(batches):
-            word, n = np.unique(keys, return_counts=True)
+        none = np.zeros(0, np.int64)
+        for _, words, _ in _Numbers(none, none).blocks(batches):
+            word, n = np.unique(words, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
 
     texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.mode(
         "overwrite"
     ).parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
+    words = spark.read.schema("word long, n long").parquet(f"{path}/words")
     tokens, distinct = words.agg(F.sum("n"), F.count("word")).first()
     tokens = tokens or 0
     few = np.zeros(DISCOUNTED + 2)
     for r, n in words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect():
         few[r] = n
-    end = int(_tokens([""])[0][0])
+    none = np.zeros(0, np.int64)
+    end = int(_Numbers(none, none)[_END])
     frequent = words.where((F.col("n") * common >= tokens) | (F.col("word") == end)).collect()
-    frequent = np.array(sorted(map(tuple, frequent)), dtype=np.int64).reshape(-1, 2)
+    frequent = np.array(sorted((-n, word) for word, n in frequent), dtype=np.int64).reshape(-1, 2)
+    numbers = np.argsort(frequent[:, 1])
     parts = max(1, -(-tokens // part_tokens))
-    model = KatzModel(path, parts, tokens, distinct, frequent[:, 0].copy(), frequent[:, 1].copy(), good_turing(few), np.ones(0))
+    model = KatzModel(path, parts, tokens, distinct, frequent[numbers, 1], numbers, -frequent[:, 0], good_turing(few))
     if tokens:
         share = F.get(F.lit(model.word_shares.tolist()), F.least(F.col("n"), F.lit(DISCOUNTED)).cast("int"))
         held = words.agg(F.sum(F.col("n") * F.when(F.col("n") > DISCOUNTED, 1.0).otherwise(share))).first()[0]
         model.unknown = float(reserve(tokens, held))
         model.word_total = held / (1 - model.unknown)
-    shared = spark.sparkContext.broadcast(model.words)
+    _store_pairs(texts, model)
+
+    # A pair of two rare words lies with the first one; the count of the second one is brought there.
+    stored = spark.read.schema("part int, few array<long>, rare array<long>").parquet(f"{path}/pairs")
+    stored.select("part", F.explode("rare").alias("word")).join(words, "word").groupBy("part").agg(
+        F.collect_list(F.struct("word", "n")).alias("counts")
+    ).write.mode("overwrite").parquet(f"{path}/counts")
+    few = np.zeros(DISCOUNTED + 2)
+    for r, n in stored.select(F.posexplode("few").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect():
+        few[r] = n
+    model.pair_shares = good_turing(few)
+    _add_common_gains(spark, model, common)
+    return model
+
+
+def _store_pairs(texts: DataFrame, model: KatzModel) -> None:
+    """Counts pairs, and writes one row for each part: pairs in order, how many are seen few times, and rare second words."""
+    shared, parts = texts.sparkSession.sparkContext.broadcast(model), model.parts
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, _ in _blocks(batches):
-            before = _before(keys)
-            pairs, first, n = np.unique(_pair_keys(before, keys), return_index=True, return_counts=True)
-            order = np.argsort(before[first])  # equal neighbours take less room
-            pairs, n, before, keys = pairs[order], n[order].astype(np.int32), before[first][order], keys[first][order]
-            for part, at in _slices(_part(before, pairs, _find(shared.value, before) >= 0, parts)):
-                yield _row(part, {"before": before[at], "word": keys[at], "n": n[at]})
+        for _, words, _ in _Numbers(shared.value.hashes, shared.value.numbers).blocks(batches):
+            known, at = np.unique(words, return_inverse=True)
+            # Before a text stands the end of another.
+            pairs, n = np.unique(np.roll(at, 1) * len(known) + at, return_counts=True)
+            before, word = known[pairs // len(known)], known[pairs % len(known)]
+            rows = [(to, _pack(before[i], word[i], n[i].astype(np.int32))) for to, i in _slices(_part(before, word, parts))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary()))], ["part", "pairs"])
 
     def add_up(group: pa.Table) -> pa.Table:
-        before, word, n = (_flat(group, c) for c in ("before", "word", "n"))
-        pairs = _pair_keys(before, word)
-        order = np.argsort(pairs)
-        new = np.flatnonzero(np.append(True, np.diff(pairs[order]) != 0))
-        n = np.add.reduceat(n[order].astype(np.int64), new)
-        before, word = before[order[new]], word[order[new]]
-        order = np.argsort(before)
+        before, word, n = _joined(group["pairs"])
+        known, at = np.unique(np.concatenate([before, word]), return_inverse=True)
+        pairs, at = np.unique(at[: len(before)] * len(known) + at[len(before) :], return_inverse=True)
+        before, word, n = known[pairs // len(known)], known[pairs % len(known)], np.bincount(at, n).astype(np.int64)
         few = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2]
-        rare = np.unique(word)
-        rare = rare[_find(shared.value, rare) < 0]
-        lists = {"before": before[order], "word": word[order], "n": n[order], "few": few, "rare": rare}
-        return pa.Table.from_batches([_row(group["part"][0].as_py(), lists)])
-
-    (
-        texts.mapInArrow(count_pairs, "part int, before array<long>, word array<long>, n array<int>")
-        .groupBy("part")
-        .applyInArrow(add_up, f"part int, {PAIRS}")
-        .write.mode("overwrite")
-        .option("compression", "zstd")
-        .parquet(f"{path}/pairs")
-    )
-    return _with_gains(spark, model, words, common)
+        rare = np.unique(word[(before >= _RARE) & (word >= _RARE)])
+        return pa.table({"part": group["part"][:1], "pairs": [_pack(before, word, n)], "few": [few], "rare": [rare]})
 
+    texts.mapInArrow(count_pairs, "part int, pairs binary").groupBy("part").applyInArrow(
+        add_up, "part int, pairs binary, few array<long>, rare array<long>"
+    ).write.mode("overwrite").parquet(f"{model.path}/pairs")
 
-def _row(part: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row that holds lists."""
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *lists], ["part", *columns])
 
+def _stored_pairs(spark: SparkSession, model: KatzModel) -> DataFrame:
+    """One row for each part: its pairs and the counts of words that it lacks."""
+    pairs = spark.read.schema("part int, pairs binary").parquet(f"{model.path}/pairs")
+    counts = spark.read.schema("part int, counts array<struct<word: long, n: long>>").parquet(f"{model.path}/counts")
+    return pairs.join(counts, "part", "left")
 
-def _flat(table: pa.Table, column: str) -> np.ndarray:
-    return np.concatenate([np.asarray(c.flatten()) for c in table[column].chunks])
 
+@dataclass
+class _Part:
+    """The pairs of one part, in order, and the sums over those with the same first word."""
+
+    before: np.ndarray
+    word: np.ndarray
+    n: np.ndarray
+    gain: np.ndarray  # without what depends on the first word
+    first: np.ndarray
+    total: np.ndarray
+    held: np.ndarray
+    lower: np.ndarray
+
+
+def _weigh(model: KatzModel, pairs: pa.Scalar, counts: pa.Scalar) -> _Part:
+    before, word, n = _unpack(pairs.as_py())
+    start = np.flatnonzero(np.append(True, np.diff(before) != 0))
+    first, total = before[start], np.add.reduceat(n, start)
+    # A rare word's count is that of all pairs after it, if they are here.
+    own = first >= _RARE
+    known, known_counts = first[own], total[own]
+    if counts.is_valid:
+        known = np.concatenate([known, np.asarray(counts.values.field("word"))])
+        known_counts = np.concatenate([known_counts, np.asarray(counts.values.field("n"))])
+    order = np.argsort(known)
+    rare = word >= _RARE
+    count = np.empty_like(n)
+    count[~rare] = model.counts[word[~rare]]
+    count[rare] = known_counts[order][_find(known[order], word[rare])]
+    kept, alone = _kept(n, model.pair_shares), model.word_probability(count)
+    return _Part(
+        before, word, n, np.log10(kept / alone), first, total, np.add.reduceat(kept, start), np.add.reduceat(alone, start)
+    )
 
-def _with_gains(spark: SparkSession, model: KatzModel, words: DataFrame, common: int) -> KatzModel:
-    """Stores the gains of all words and pairs, and adds those of the common ones to the model.
 
-    Each word's backoff weight makes the probabilities after it add up to 1.
-    """
-    stored = spark.read.schema(f"part int, {PAIRS}").parquet(f"{model.path}/pairs")
-    few = np.zeros(DISCOUNTED + 2)
-    for r, n in stored.select(F.posexplode("few").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect():
-        few[r] = n
-    model.pair_shares = good_turing(few)
+def _add_common_gains(spark: SparkSession, model: KatzModel, common: int) -> None:
+    """Adds the gains of common words and pairs to the model; each word's backoff weight makes the probabilities after it add up to 1."""
     shared = spark.sparkContext.broadcast(model)
 
-    def weigh(pairs: pa.Table, rare: pa.Table) -> pa.Table:
-        """Gains in one part; those of pairs after a common word lack what depends on that word's other pairs."""
-        model = shared.value
-        before, word, n = (_flat(pairs, c) for c in ("before", "word", "n"))
-        known = np.concatenate([model.words, np.asarray(rare["word"])])
-        counts = np.concatenate([model.word_counts, np.asarray(rare["count"])])
-        order = np.argsort(known)
-        alone = model.word_probability(counts[order][_find(known[order], word)])
-        kept = _kept(n, model.pair_shares)
-        first, at = np.unique(before, return_inverse=True)
-        total, held, lower = (np.bincount(at, x, len(first)) for x in (n, kept, alone))
-        place = _find(model.words, first)
-        own = place < 0
-        weight, after = _backoff(total[own], held[own], lower[own])
-        lacking = np.zeros(len(first))
-        lacking[own] = after
-        gain = np.log10(kept / alone) + lacking[at]
-        single = np.log10(model.word_probability(total[own].astype(np.int64)) / model.unknown) + weight
-        often = n * common >= model.tokens
-        columns = {  # in the order of first words, which takes less room than that of keys
-            "key": np.concatenate([first[own], _pair_keys(before, word)]),
-            "count": np.concatenate([total[own], np.zeros(len(n))]).astype(np.int32),
-            "gain": np.concatenate([single, gain]).astype(np.float32),
-            "place": np.concatenate([np.full(len(single), -1), place[at]]).astype(np.int32),
-            "often": _pair_keys(before[often], word[often]),
-            "often_gain": gain[often],
-            "often_place": place[at][often],
-            "first": place[~own],
-            "total": total[~own],
-            "held": held[~own],
-            "lower": lower[~own],
-        }
-        return pa.Table.from_batches([_row(pairs["part"][0].as_py(), columns)])
-
-    rare = stored.select("part", F.explode("rare").alias("word")).join(words.withColumnRenamed("n", "count"), "word")
-    stored.select("part", "before", "word", "n").groupBy("part").cogroup(
-        rare.select(F.col("part").alias("asks"), "word", "count").groupBy("asks")
-    ).applyInArrow(weigh, f"part int, {GAINS}").write.mode("overwrite").option("compression", "zstd").parquet(f"{model.path}/gains")
-
-    gains = spark.read.schema(f"part int, {GAINS}").parquet(f"{model.path}/gains")
-    sums = gains.select(F.inline(F.arrays_zip("first", "total", "held", "lower"))).groupBy("first").sum("total", "held", "lower")
-    sums = np.array(sorted(map(tuple, sums.collect())), dtype=float).reshape(-1, 4)
-    weight, model.after = _backoff(*sums.T[1:])
-    often = gains.select(F.inline(F.arrays_zip("often", "often_gain", "often_place"))).collect()
-    pairs = np.array([r[0] for r in often], dtype=np.int64)
-    place = np.array([r[2] for r in often], dtype=np.int64)
-    gain = np.array([r[1] for r in often], dtype=float) + np.append(model.after, 0)[place]
-    keys = np.concatenate([model.words, pairs])
-    order = np.argsort(keys)
-    single = np.log10(model.word_probability(model.word_counts) / model.unknown) + weight
-    model.keys, model.gains = keys[order], np.concatenate([single, gain])[order]
-    model.counts = np.concatenate([model.word_counts, np.zeros(len(pairs), np.int64)])[order]
-    return model
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs, counts in zip(batch["pairs"], batch["counts"]):
+                part = _weigh(shared.value, pairs, counts)
+                usual = part.first < _RARE
+                often = part.n * common >= shared.value.tokens
+                keys = np.concatenate([part.first[usual], part.before[often] << 31 | part.word[often]])
+                one = np.repeat([False, True], [usual.sum(), often.sum()])
+                held = np.concatenate([part.held[usual], part.gain[often]])
+                lower = np.concatenate([part.lower[usual], np.zeros(often.sum())])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (one, keys, held, lower)], ["pair", "key", "held", "lower"])
+
+    found = _stored_pairs(spark, model).mapInArrow(sums, "pair boolean, key long, held double, lower double")
+    rows = found.groupBy("pair", "key").agg(F.sum("held"), F.sum("lower")).toArrow()
+    pair, key, held, lower = (np.asarray(c) for c in rows.columns)
+    order, pair = np.argsort(key), pair.astype(bool)
+    words, pairs = order[~pair[order]], order[pair[order]]
+    weight, model.after = _backoff(model.counts, held[words], lower[words])
+    model.gains = np.log10(model.word_probability(model.counts) / model.unknown) + weight
+    model.pairs = key[pairs]
+    model.pair_gains = held[pairs] + model.after[key[pairs] >> 31]
 
 
 def _backoff(total: np.ndarray, held: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -318,79 +357,83 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     weight of the word before it times that of the word alone, which is its own
     discounted share or else that of unknown words. In logarithms this is a sum:
     every token counts as unknown at first, and each known word and pair adds
-    its gain. Keys travel to the part that holds their gains; only sums for each
-    document come back.
+    its gain. Words and pairs travel to the part that holds their counts; only
+    sums for each document come back.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    parts = model.parts
-
-    def add(owner: np.ndarray, counts: np.ndarray, gains: np.ndarray, size: int) -> list[np.ndarray]:
-        """Known tokens and both gains of each document."""
-        sums = [np.bincount(owner, x, size) for x in (counts > 0, np.log10(counts + 1.0), gains)]
-        return [sums[0].astype(np.int64), *[x.astype(float) for x in sums[1:]]]
+    spark = docs.sparkSession
+    shared, parts = spark.sparkContext.broadcast(model), model.parts
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for ids, words, lengths in _blocks(batches):
-            before = _before(words)
-            pairs = _pair_keys(before, words)
-            owner = np.tile(np.repeat(np.arange(len(ids), dtype=np.int32), lengths), 2)
-            common = _find(model.words, words) >= 0
-            part = np.concatenate([_part(words, words, common, parts), _part(before, pairs, _before(common), parts)])
-            keys = np.concatenate([words, pairs])
-            place = _find(model.keys, keys)
-            here, away = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-            known, base, katz = add(owner[here], model.counts[place[here]], model.gains[place[here]], len(ids))
-            base -= lengths * np.log10(model.tokens + model.distinct + 1)
-            katz += lengths * np.log10(model.unknown)
-            none = {"key": keys[:0], "owner": owner[:0]}
-            yield _row(int(part[0]), {"block": ids[:1], "id": ids} | none | dict(zip(columns, [lengths, known, base, katz])))
-            for to, at in _slices(part[away]) if len(away) else ():
+        kinds = {"part": pa.int32(), "block": pa.int64(), "asked": pa.binary(), "sums": pa.binary()}
+        for ids, words, lengths in _Numbers(model.hashes, model.numbers).blocks(batches):
+            size = len(ids)
+            owner = np.repeat(np.arange(size, dtype=np.int32), lengths)
+            rare = words >= _RARE
+            usual, asker = words[~rare], owner[~rare]
+            known = np.bincount(asker, minlength=size)
+            base = np.bincount(asker, np.log10(model.counts + 1.0)[usual], size) - lengths * np.log10(model.tokens + model.distinct + 1)
+            score = np.bincount(asker, model.gains[usual], size) + lengths * np.log10(model.unknown)
+            alone, alone_owner = words[rare], owner[rare]
+
+            # Pairs in order are found faster and take less room.
+            different, at = np.unique(words, return_inverse=True)
+            pairs = np.roll(at, 1) * len(different) + at
+            order = np.argsort(pairs)
+            before, word, owner = different[pairs[order] // len(different)], words[order], owner[order]
+            place = _find(model.pairs, np.where((before | word) < _RARE, before << 31 | word, -1))
+            here = place >= 0
+            score += np.bincount(owner[here], model.pair_gains[place[here]], size)
+            before = np.concatenate([before[~here], alone])
+            word = np.concatenate([word[~here], np.full(len(alone), _ALONE)])
+            owner = np.concatenate([owner[~here], alone_owner])
+
+            rows = [(int(ids[0]) % parts, int(ids[0]), None, _pack(ids, lengths, known, base, score))]
+            for to, i in _slices(_part(before, word, parts)):
                 # Documents are numbered anew in each row, which keeps the numbers short.
-                asking = owner[away[at]]
-                present = np.flatnonzero(np.bincount(asking, minlength=len(ids)))
-                number = np.searchsorted(present, asking).astype(np.int32)
-                sums = dict(zip(columns, [lengths[:0], known[:0], base[:0], katz[:0]]))
-                yield _row(to, {"block": ids[:1], "id": ids[present], "key": keys[away[at]], "owner": number} | sums)
+                present = np.flatnonzero(np.bincount(owner[i], minlength=size))
+                number = np.searchsorted(present, owner[i]).astype(np.int32)
+                rows.append((to, int(ids[0]), _pack(ids[present], before[i], word[i], number), None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        """For each row that asks, the sums of its documents, still in lists."""
-        if not asked.num_rows:
-            return lists.empty_table()
-        sums = []
-        if stored.num_rows:
-            keys, counts, gains, place = (_flat(stored, c) for c in ("key", "count", "gain", "place"))
+        """For each row that asks, the sums of its documents."""
+        keys, counts, gains = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        if stored.num_rows and asked.num_rows:
+            part = _weigh(shared.value, stored["pairs"][0], stored["counts"][0])
+            own = part.first >= _RARE
+            after, single = np.empty(len(part.first)), part.first[own]
+            after[~own] = shared.value.after[part.first[~own]]
+            weight, after[own] = _backoff(part.total[own], part.held[own], part.lower[own])
+            keys = np.concatenate([_pair_keys(single, np.full(len(single), _ALONE)), _pair_keys(part.before, part.word)])
+            counts = np.concatenate([part.total[own], np.zeros(len(part.n), np.int64)])
+            alone = np.log10(shared.value.word_probability(part.total[own]) / shared.value.unknown) + weight
+            gains = np.concatenate([alone, part.gain + after[np.searchsorted(part.first, part.before)]])
             order = np.argsort(keys)
-            keys, counts = keys[order], counts[order]
-            gains = gains[order] + np.append(shared.value.after, 0)[place[order]]
-        else:
-            keys, counts, gains = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        for row in range(asked.num_rows):
-            own = {c: _flat(asked.slice(row, 1), c) for c in ("block", "id", "key", "owner", *columns)}
-            key, owner = own.pop("key"), own.pop("owner")
-            if len(key):
-                place = _find(keys, key)
-                found = place >= 0
-                place = place[found]
-                size = len(own["id"])
-                own |= dict(zip(columns, [np.zeros(size, np.int64), *add(owner[found], counts[place], gains[place], size)]))
-            sums.append(_row(0, own))
-        return pa.Table.from_batches(sums).drop(["part"])
+            keys, counts, gains = keys[order], counts[order], gains[order]
+        sums = []
+        for question, known in zip(asked["asked"], asked["sums"]):
+            if known.is_valid:
+                sums.append(known.as_py())
+                continue
+            ids, before, word, owner = _unpack(question.as_py())
+            place = _find(keys, _pair_keys(before, word))
+            owner, place = owner[place >= 0], place[place >= 0]
+            added = [np.bincount(owner, x, len(ids)) for x in (counts[place] > 0, np.log10(counts[place] + 1.0), gains[place])]
+            sums.append(_pack(ids, np.zeros(len(ids), np.int8), added[0].astype(np.int32), added[1], added[2].astype(np.float32)))
+        return pa.table({"block": asked["block"].cast(pa.int64()), "sums": pa.array(sums, pa.binary())})
 
     def by_document(block: pa.Table) -> pa.Table:
-        ids, places = np.unique(_flat(block, "id"), return_inverse=True)
-        sums = [np.bincount(places, _flat(block, c), len(ids)) for c in columns]
+        ids, *sums = _joined(block["sums"])
+        ids, places = np.unique(ids, return_inverse=True)
+        sums = [np.bincount(places, c, len(ids)) for c in sums]
         return pa.table([ids, *[x.astype(np.int64) for x in sums[:2]], *sums[2:]], names=["id", *columns])
 
     columns = ["n_tokens", "n_known", "base_score", "score"]
-    kinds = dict(zip(["block", "id", *columns], [pa.int64()] * 4 + [pa.float64()] * 2))
-    lists = pa.schema([(c, pa.list_(t)) for c, t in kinds.items()])
-    sums = "n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col))
-    asked = texts.mapInArrow(ask, f"part int, block array<long>, id array<long>, key array<long>, owner array<int>, {sums}")
-    stored = docs.sparkSession.read.schema(f"part int, {GAINS}").parquet(f"{model.path}/gains")
-    answers = asked.groupBy("part").cogroup(stored.select("part", "key", "count", "gain", "place").groupBy("part")).applyInArrow(
-        answer, f"block array<long>, id array<long>, {sums}"
+    asked = texts.mapInArrow(ask, "part int, block long, asked binary, sums binary")
+    answers = asked.groupBy("part").cogroup(_stored_pairs(spark, model).groupBy("part")).applyInArrow(
+        answer, "block long, sums binary"
     )
     documents = answers.groupBy("block").applyInArrow(
         by_document, "id long, n_tokens long, n_known long, base_score double, score double"
