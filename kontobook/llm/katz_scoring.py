@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-_END = b"\n"  # stands for the end of a text; no word holds a line break
+#: Lower-cases A-Z and makes all white space spaces.
+_PLAIN = bytes.maketrans(bytes([*range(65, 91), *range(9, 14)]), bytes(range(97, 123)) + b" " * 5)
+_END = b" \xff "  # stands for the end of a text; no text in UTF-8 holds this byte
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RARE = 1 << 48  # numbers of common words are below, those of other words are hashes above
-_ALONE = -1  # in place of a pair's second word: the first one alone
-#: Words whose numbers a task remembers.
-REMEMBERED = 1 << 18
+#: Bytes of text that are hashed together.
+_STRETCH = 1 << 18
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
@@ -81,49 +80,56 @@ class KatzModel:
         return _kept(counts, self.word_shares) / self.word_total
 
 
-class _Numbers(dict):
-    """Numbers of words; remembers those met lately."""
-
-    def __init__(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
-        super().__init__()
-        self.hashes, self.numbers = memoryview(hashes), memoryview(numbers)
-
-    def __missing__(self, word: bytes) -> int:
-        key = _RARE | xxhash.xxh3_64_intdigest(word) >> 16
-        at = bisect_left(self.hashes, key)
-        number = self.numbers[at] if at < len(self.hashes) and self.hashes[at] == key else key
-        self[word] = number
-        return number
-
-    def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of all words, an end after each text, and the number of tokens of each text."""
-        words: list[bytes] = []
-        lengths = []
-        for text in texts:
-            found = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
-            words += found
-            words.append(_END)
-            lengths.append(len(found) + 1)
-        if len(self) > REMEMBERED:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words)), np.array(lengths, dtype=np.int64)
-
-    def blocks(
-        self, batches: Iterator[pa.RecordBatch], tokens: int = 1 << 19
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Ids, words and token numbers of documents, in blocks of about ``tokens`` tokens."""
-        held, size = [], 0
-        for batch in batches:
-            ids, texts = np.asarray(batch.column(0)), batch.column(1)
-            for at in range(0, len(ids), 256):
-                words, lengths = self.tokens(texts.slice(at, 256).to_pylist())
-                held.append((ids[at : at + 256], words, lengths))
-                size += len(words)
-                if size >= tokens:
-                    yield tuple(map(np.concatenate, zip(*held)))
-                    held, size = [], 0
-        if held:
-            yield tuple(map(np.concatenate, zip(*held)))
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number and of its inverse, modulo 2**64."""
+    base = int(_MIX)
+    factors = np.array([[base], [pow(base, -1, 1 << 64)]], np.uint64).repeat(n, axis=1)
+    factors[:, 0] = 1
+    return tuple(np.cumprod(factors, axis=1))
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ (keys >> np.uint64(32))
+
+
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, an end after each text, and the number of tokens of each text.
+
+    A word's hash is a polynomial of its bytes, taken from running sums over the whole text.
+    """
+    text = b" " + _END.join([*((t or "").encode("utf-8", "replace") for t in texts), b""]).translate(_PLAIN)
+    words, ends, at = [], [], 0
+    while at < len(text):
+        stop = text.find(b" ", at + _STRETCH)
+        stop = len(text) if stop < 0 else stop
+        data = np.frombuffer(text, np.uint8, stop - at, at)
+        edges = np.flatnonzero(np.diff(data != 32, prepend=False, append=False))
+        first, last = edges[::2], edges[1::2] - 1
+        up, down = _powers(1 << len(data).bit_length())
+        sums = np.cumsum(data * up[: len(data)])
+        keys = (sums[last] - sums[first - 1]) * down[first] + (last - first).astype(np.uint64)
+        words.append((_mixed(_mixed(keys)) >> np.uint64(16)).view(np.int64) | _RARE)
+        ends.append(data[first] == 255)
+        at = stop
+    return np.concatenate(words), np.diff(np.flatnonzero(np.concatenate(ends)), prepend=-1)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, word hashes and token numbers of documents, in blocks of about ``tokens`` tokens."""
+    held, size = [], 0
+    for batch in batches:
+        ids, texts = np.asarray(batch.column(0)), batch.column(1)
+        for at in range(0, len(ids), 256):
+            words, lengths = _tokens(texts.slice(at, 256).to_pylist())
+            held.append((ids[at : at + 256], words, lengths))
+            size += len(words)
+            if size >= tokens:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -136,9 +142,16 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     """One 64-bit key for each pair of words."""
-    mixed = before.view(np.uint64) * _MIX + words.view(np.uint64)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+    return _mixed(before.view(np.uint64) * _MIX + words.view(np.uint64)).view(np.int64)
+
+
+def _numbered(words: np.ndarray, model: KatzModel) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the different words, ascending, and the place of each word among them."""
+    known, at = np.unique(words, return_inverse=True)
+    place = _find(model.hashes, known)
+    known[place >= 0] = model.numbers[place[place >= 0]]
+    known, moved = np.unique(known, return_inverse=True)
+    return known, moved[at]
 
 
 def _part(before: np.ndarray, words: np.ndarray, parts: int) -> np.ndarray:
@@ -198,8 +211,7 @@ def fit_katz(
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.zeros(0, np.int64)
-        for _, words, _ in _Numbers(none, none).blocks(batches):
+        for _, words, _ in _blocks(batches):
             word, n = np.unique(words, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
 
@@ -212,8 +224,7 @@ def fit_katz(
     few = np.zeros(DISCOUNTED + 2)
     for r, n in words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect():
         few[r] = n
-    none = np.zeros(0, np.int64)
-    end = int(_Numbers(none, none)[_END])
+    end = int(_tokens([None])[0][0])
     frequent = words.where((F.col("n") * common >= tokens) | (F.col("word") == end)).collect()
     frequent = np.array(sorted((-n, word) for word, n in frequent), dtype=np.int64).reshape(-1, 2)
     numbers = np.argsort(frequent[:, 1])
@@ -244,8 +255,8 @@ def _store_pairs(texts: DataFrame, model: KatzModel) -> None:
     shared, parts = texts.sparkSession.sparkContext.broadcast(model), model.parts
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, _ in _Numbers(shared.value.hashes, shared.value.numbers).blocks(batches):
-            known, at = np.unique(words, return_inverse=True)
+        for _, words, _ in _blocks(batches):
+            known, at = _numbered(words, shared.value)
             # Before a text stands the end of another.
             pairs, n = np.unique(np.roll(at, 1) * len(known) + at, return_counts=True)
             before, word = known[pairs // len(known)], known[pairs % len(known)]
@@ -266,13 +277,6 @@ def _store_pairs(texts: DataFrame, model: KatzModel) -> None:
     ).write.mode("overwrite").parquet(f"{model.path}/pairs")
 
 
-def _stored_pairs(spark: SparkSession, model: KatzModel) -> DataFrame:
-    """One row for each part: its pairs and the counts of words that it lacks."""
-    pairs = spark.read.schema("part int, pairs binary").parquet(f"{model.path}/pairs")
-    counts = spark.read.schema("part int, counts array<struct<word: long, n: long>>").parquet(f"{model.path}/counts")
-    return pairs.join(counts, "part", "left")
-
-
 @dataclass
 class _Part:
     """The pairs of one part, in order, and the sums over those with the same first word."""
@@ -281,20 +285,22 @@ class _Part:
     word: np.ndarray
     n: np.ndarray
     gain: np.ndarray  # without what depends on the first word
+    start: np.ndarray  # places at which another first word begins
     first: np.ndarray
     total: np.ndarray
     held: np.ndarray
     lower: np.ndarray
 
 
-def _weigh(model: KatzModel, pairs: pa.Scalar, counts: pa.Scalar) -> _Part:
+def _weigh(model: KatzModel, pairs: pa.Scalar, counts: pa.Scalar | None = None) -> _Part:
+    """Weighs the pairs of one part; without ``counts``, only those with a common word are right."""
     before, word, n = _unpack(pairs.as_py())
     start = np.flatnonzero(np.append(True, np.diff(before) != 0))
     first, total = before[start], np.add.reduceat(n, start)
     # A rare word's count is that of all pairs after it, if they are here.
     own = first >= _RARE
     known, known_counts = first[own], total[own]
-    if counts.is_valid:
+    if counts is not None and counts.is_valid:
         known = np.concatenate([known, np.asarray(counts.values.field("word"))])
         known_counts = np.concatenate([known_counts, np.asarray(counts.values.field("n"))])
     order = np.argsort(known)
@@ -303,9 +309,8 @@ def _weigh(model: KatzModel, pairs: pa.Scalar, counts: pa.Scalar) -> _Part:
     count[~rare] = model.counts[word[~rare]]
     count[rare] = known_counts[order][_find(known[order], word[rare])]
     kept, alone = _kept(n, model.pair_shares), model.word_probability(count)
-    return _Part(
-        before, word, n, np.log10(kept / alone), first, total, np.add.reduceat(kept, start), np.add.reduceat(alone, start)
-    )
+    held, lower = np.add.reduceat(kept, start), np.add.reduceat(alone, start)
+    return _Part(before, word, n, np.log10(kept / alone), start, first, total, held, lower)
 
 
 def _add_common_gains(spark: SparkSession, model: KatzModel, common: int) -> None:
@@ -314,8 +319,8 @@ def _add_common_gains(spark: SparkSession, model: KatzModel, common: int) -> Non
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pairs, counts in zip(batch["pairs"], batch["counts"]):
-                part = _weigh(shared.value, pairs, counts)
+            for pairs in batch["pairs"]:
+                part = _weigh(shared.value, pairs)
                 usual = part.first < _RARE
                 often = part.n * common >= shared.value.tokens
                 keys = np.concatenate([part.first[usual], part.before[often] << 31 | part.word[often]])
@@ -324,7 +329,8 @@ def _add_common_gains(spark: SparkSession, model: KatzModel, common: int) -> Non
                 lower = np.concatenate([part.lower[usual], np.zeros(often.sum())])
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (one, keys, held, lower)], ["pair", "key", "held", "lower"])
 
-    found = _stored_pairs(spark, model).mapInArrow(sums, "pair boolean, key long, held double, lower double")
+    stored = spark.read.schema("pairs binary").parquet(f"{model.path}/pairs")
+    found = stored.mapInArrow(sums, "pair boolean, key long, held double, lower double")
     rows = found.groupBy("pair", "key").agg(F.sum("held"), F.sum("lower")).toArrow()
     pair, key, held, lower = (np.asarray(c) for c in rows.columns)
     order, pair = np.argsort(key), pair.astype(bool)
@@ -366,29 +372,25 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         kinds = {"part": pa.int32(), "block": pa.int64(), "asked": pa.binary(), "sums": pa.binary()}
-        for ids, words, lengths in _Numbers(model.hashes, model.numbers).blocks(batches):
+        for ids, words, lengths in _blocks(batches):
             size = len(ids)
-            owner = np.repeat(np.arange(size, dtype=np.int32), lengths)
-            rare = words >= _RARE
-            usual, asker = words[~rare], owner[~rare]
-            known = np.bincount(asker, minlength=size)
+            known, at = _numbered(words, model)
+            words, owner = known[at], np.repeat(np.arange(size, dtype=np.int32), lengths)
+            usual, asker = words[words < _RARE], owner[words < _RARE]
+            n_known = np.bincount(asker, minlength=size)
             base = np.bincount(asker, np.log10(model.counts + 1.0)[usual], size) - lengths * np.log10(model.tokens + model.distinct + 1)
             score = np.bincount(asker, model.gains[usual], size) + lengths * np.log10(model.unknown)
-            alone, alone_owner = words[rare], owner[rare]
 
             # Pairs in order are found faster and take less room.
-            different, at = np.unique(words, return_inverse=True)
-            pairs = np.roll(at, 1) * len(different) + at
+            pairs = np.roll(at, 1) * len(known) + at
             order = np.argsort(pairs)
-            before, word, owner = different[pairs[order] // len(different)], words[order], owner[order]
+            before, word, owner = known[pairs[order] // len(known)], words[order], owner[order]
             place = _find(model.pairs, np.where((before | word) < _RARE, before << 31 | word, -1))
             here = place >= 0
             score += np.bincount(owner[here], model.pair_gains[place[here]], size)
-            before = np.concatenate([before[~here], alone])
-            word = np.concatenate([word[~here], np.full(len(alone), _ALONE)])
-            owner = np.concatenate([owner[~here], alone_owner])
+            before, word, owner = before[~here], word[~here], owner[~here]
 
-            rows = [(int(ids[0]) % parts, int(ids[0]), None, _pack(ids, lengths, known, base, score))]
+            rows = [(int(ids[0]) % parts, int(ids[0]), None, _pack(ids, lengths, n_known, base, score))]
             for to, i in _slices(_part(before, word, parts)):
                 # Documents are numbered anew in each row, which keeps the numbers short.
                 present = np.flatnonzero(np.bincount(owner[i], minlength=size))
@@ -397,30 +399,35 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        """For each row that asks, the sums of its documents."""
-        keys, counts, gains = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        """For each row that asks, the sums of its documents.
+
+        A pair that begins with a rare word also asks for that word: the next token, or the end, is always in the same text.
+        """
+        keys = first = counts = np.zeros(0, np.int64)
+        gains = alone = np.zeros(0)
         if stored.num_rows and asked.num_rows:
             part = _weigh(shared.value, stored["pairs"][0], stored["counts"][0])
             own = part.first >= _RARE
-            after, single = np.empty(len(part.first)), part.first[own]
+            first, counts, after = part.first[own], part.total[own], np.empty(len(part.first))
             after[~own] = shared.value.after[part.first[~own]]
-            weight, after[own] = _backoff(part.total[own], part.held[own], part.lower[own])
-            keys = np.concatenate([_pair_keys(single, np.full(len(single), _ALONE)), _pair_keys(part.before, part.word)])
-            counts = np.concatenate([part.total[own], np.zeros(len(part.n), np.int64)])
-            alone = np.log10(shared.value.word_probability(part.total[own]) / shared.value.unknown) + weight
-            gains = np.concatenate([alone, part.gain + after[np.searchsorted(part.first, part.before)]])
+            weight, after[own] = _backoff(counts, part.held[own], part.lower[own])
+            alone = np.log10(shared.value.word_probability(counts) / shared.value.unknown) + weight
+            keys = _pair_keys(part.before, part.word)
             order = np.argsort(keys)
-            keys, counts, gains = keys[order], counts[order], gains[order]
+            keys, gains = keys[order], (part.gain + np.repeat(after, np.diff(np.append(part.start, len(keys)))))[order]
         sums = []
         for question, known in zip(asked["asked"], asked["sums"]):
             if known.is_valid:
                 sums.append(known.as_py())
                 continue
             ids, before, word, owner = _unpack(question.as_py())
-            place = _find(keys, _pair_keys(before, word))
-            owner, place = owner[place >= 0], place[place >= 0]
-            added = [np.bincount(owner, x, len(ids)) for x in (counts[place] > 0, np.log10(counts[place] + 1.0), gains[place])]
-            sums.append(_pack(ids, np.zeros(len(ids), np.int8), added[0].astype(np.int32), added[1], added[2].astype(np.float32)))
+            pair, single = _find(keys, _pair_keys(before, word)), _find(first, before)
+            by_pair = np.bincount(owner[pair >= 0], gains[pair[pair >= 0]], len(ids))
+            owner, single = owner[single >= 0], single[single >= 0]
+            score = by_pair + np.bincount(owner, alone[single], len(ids))
+            base = np.bincount(owner, np.log10(counts[single] + 1.0), len(ids))
+            n_known = np.bincount(owner, minlength=len(ids)).astype(np.int32)
+            sums.append(_pack(ids, np.zeros(len(ids), np.int8), n_known, base, score.astype(np.float32)))
         return pa.table({"block": asked["block"].cast(pa.int64()), "sums": pa.array(sums, pa.binary())})
 
     def by_document(block: pa.Table) -> pa.Table:
@@ -432,9 +439,10 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     columns = ["n_tokens", "n_known", "base_score", "score"]
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col))
     asked = texts.mapInArrow(ask, "part int, block long, asked binary, sums binary")
-    answers = asked.groupBy("part").cogroup(_stored_pairs(spark, model).groupBy("part")).applyInArrow(
-        answer, "block long, sums binary"
-    )
+    stored = spark.read.schema("part int, pairs binary").parquet(f"{model.path}/pairs")
+    counts = spark.read.schema("part int, counts array<struct<word: long, n: long>>").parquet(f"{model.path}/counts")
+    stored = stored.join(counts, "part", "left")
+    answers = asked.groupBy("part").cogroup(stored.groupBy("part")).applyInArrow(answer, "block long, sums binary")
     documents = answers.groupBy("block").applyInArrow(
         by_document, "id long, n_tokens long, n_known long, base_score double, score double"
     )
