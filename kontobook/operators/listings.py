@@ -72,21 +72,28 @@ def uncategorized_transactions(ledger: DataFrame) -> DataFrame:
     return category_transactions(ledger, UNCATEGORIZED)
 
 
-def _count_and_total(df: DataFrame, keys: list[str]) -> DataFrame:
+def _count_and_total(df: DataFrame, keys: list[str], rows: Column | int = 1) -> DataFrame:
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("amount").cast(TOTAL).alias("total")
+        F.sum(F.lit(rows)).cast("bigint").alias("n"), F.sum("amount").cast(TOTAL).alias("total")
     )
 
 
-def cash_summary(ledger: DataFrame) -> DataFrame:
-    """Number and signed total of cash withdrawals per account-month."""
-    return _count_and_total(cash_withdrawals(ledger), ["account_id", "year_month"])
+def cash_summary(ledger: DataFrame, rows: Column | int = 1) -> DataFrame:
+    """Number and signed total of cash withdrawals per account-month.
+
+    ``rows`` is the number of transactions that a row stands for, if ``ledger`` holds sums.
+    """
+    cash = ledger.where((F.col("category") == CASH_WITHDRAWAL) & F.col("year_month").isNotNull())
+    return _count_and_total(cash, ["account_id", "year_month"], rows)
 
 
-def category_summary(ledger: DataFrame) -> DataFrame:
-    """Number and signed total per account, month and category (refunds netted)."""
+def category_summary(ledger: DataFrame, rows: Column | int = 1) -> DataFrame:
+    """Number and signed total per account, month and category (refunds netted).
+
+    ``rows`` is the number of transactions that a row stands for, if ``ledger`` holds sums.
+    """
     return _count_and_total(
-        ledger.where(F.col("year_month").isNotNull()), ["account_id", "year_month", "category"]
+        ledger.where(F.col("year_month").isNotNull()), ["account_id", "year_month", "category"], rows
     )
 
 

@@ -13,6 +13,8 @@ from kontobook.operators import listings, spend, summaries
 from kontobook.operators.slices import period_slice
 from kontobook.plans.common import landing, store_path
 from kontobook.plans.ingestion import build_ledger
+from kontobook.plans.monthly_report import monthly_totals
+from kontobook.session import cut_lineage
 from kontobook.sources.ledger_store import write_table
 from kontobook.sources.text_index import index_texts, indexed_search
 
@@ -59,16 +61,17 @@ def range_reports(
     """
     first, last = _months(ledger, first, last)
     before = (first - dt.timedelta(days=1)).replace(day=1) if first > dt.date(1, 1, 1) else first
-    needed = period_slice(ledger, min(before, first.replace(month=1)), last)
-    chosen = period_slice(ledger, first, last)
+    # One pass over the ledger makes the sums; only the top lists read its rows again.
+    needed = cut_lineage(monthly_totals(period_slice(ledger, min(before, first.replace(month=1)), last)))
+    sums, chosen = period_slice(needed, first, last), period_slice(ledger, first, last)
     reports = {
         "month_over_month": summaries.month_over_month(needed),
         "ytd_summary": summaries.ytd_summary(needed),
         "ytd_by_category": spend.ytd_by_category(needed),
-        "budget_variance": spend.budget_variance(chosen, budgets),
-        "subcategory_spend": spend.subcategory_spend(chosen),
-        "category_summary": listings.category_summary(chosen),
-        "cash_summary": listings.cash_summary(chosen),
+        "budget_variance": spend.budget_variance(sums, budgets),
+        "subcategory_spend": spend.subcategory_spend(sums),
+        "category_summary": listings.category_summary(sums, F.col("n")),
+        "cash_summary": listings.cash_summary(sums, F.col("n")),
         "top_income": listings.top_income(chosen),
         "top_expenses": listings.top_expenses(chosen),
     }

@@ -17,10 +17,14 @@ from kontobook.operators import ledger as led
 from kontobook.operators.accounts import counterparty_clusters
 from kontobook.operators.categorize import Rule, match_priority
 from kontobook.operators.deliveries import missing_statements
+from kontobook.operators.listings import cash_summary, category_summary, top_expenses
+from kontobook.operators.partners import recurring_payments
+from kontobook.operators.periods import list_months
 from kontobook.operators.restated import restated_reports
-from kontobook.operators.spend import category_drilldown
+from kontobook.operators.spend import category_drilldown, ytd_by_category
+from kontobook.operators.summaries import monthly_summary
 from kontobook.plans.ingestion import ledger_from_folders
-from kontobook.plans.monthly_report import FROM_ROWS, FROM_TOTALS, monthly_report_job
+from kontobook.plans.monthly_report import FROM_PARTNERS, FROM_ROWS, FROM_TOTALS, monthly_report_job
 from kontobook.plans.stored_reports import range_reports, write_range_lists
 from kontobook.sources.ledger_store import read_ledger, write_partitioned_by_month
 from kontobook.sources.statement_csv import read_statement_folders
@@ -198,10 +202,19 @@ def test_budget_alerts_follow_every_delivery(spark):
 def test_report_job_stores_every_report(spark, data_dir, tmp_path):
     source = f"{data_dir}/sf0.001"
     status = {r.report: r for r in monthly_report_job(spark, source, str(tmp_path)).collect()}
-    assert set(status) == set(FROM_TOTALS | FROM_ROWS)
+    assert set(status) == set(FROM_TOTALS | FROM_ROWS | FROM_PARTNERS)
     stored = read_ledger(spark, f"{tmp_path}/ledger")
-    for name in ("monthly_summary", "list_months", "ytd_by_category", "top_expenses"):
-        direct = {**FROM_TOTALS, **FROM_ROWS}[name](stored, None)
+    from_rows = {
+        "monthly_summary": monthly_summary,
+        "list_months": list_months,
+        "ytd_by_category": ytd_by_category,
+        "top_expenses": top_expenses,
+        "cash_summary": cash_summary,
+        "category_summary": category_summary,
+        "recurring_payments": recurring_payments,
+    }
+    for name, report_on in from_rows.items():
+        direct = report_on(stored)
         report = spark.read.parquet(status[name].path)
         ok, message = rows_equal(report.collect(), direct.collect(), direct.columns)
         assert ok and status[name].rows == report.count(), (name, message)
