@@ -121,9 +121,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 19) -> Iterato
     held, size = [], 0
     for batch in batches:
         ids, texts = np.asarray(batch.column(0)), batch.column(1)
-        for at in range(0, len(ids), 256):
-            words, lengths = _tokens(texts.slice(at, 256).to_pylist())
-            held.append((ids[at : at + 256], words, lengths))
+        for at in range(0, len(ids), 64):
+            words, lengths = _tokens(texts.slice(at, 64).to_pylist())
+            held.append((ids[at : at + 64], words, lengths))
             size += len(words)
             if size >= tokens:
                 yield tuple(map(np.concatenate, zip(*held)))
