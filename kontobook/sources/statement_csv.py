@@ -18,12 +18,15 @@ import csv
 import io
 import sys
 from collections.abc import Callable, Iterator
+from itertools import zip_longest
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from kontobook.schema import HEADER_TO_COLUMN, NULL_TOKENS, STANDARD_HEADERS, STATEMENT_SUFFIX
 
@@ -43,7 +46,11 @@ RAW_ROW_SCHEMA = T.StructType(
 
 _STANDARD_COLUMNS = [HEADER_TO_COLUMN[h] for h in STANDARD_HEADERS]
 _MISSING = set(NULL_TOKENS)
-_OUTPUT_COLUMNS = [f.name for f in RAW_ROW_SCHEMA.fields]
+_ARROW_SCHEMA = to_arrow_schema(RAW_ROW_SCHEMA)
+
+#: Files that a task reads, unless there are too few for all tasks.
+FILES_PER_TASK = 1000
+ROWS_PER_BATCH = 10_000
 
 # The parsing functions run in Python workers; ship them by value so executors
 # need no installed copy of this package.
@@ -65,8 +72,8 @@ def decode_statement(raw: bytes) -> str:
         return raw.decode("latin-1")
 
 
-def parse_statement(text: str) -> tuple[list[str], list[dict[str, str | None]]]:
-    """(header names, data rows as {standard column: value}) of one CSV statement.
+def statement_columns(text: str) -> tuple[list[str], int, dict[str, list[str | None]]]:
+    """(header names, number of data rows, values of each standard column) of one CSV statement.
 
     Fields are matched by header name; a whole-field missing marker or an
     absent column gives None. Quoted fields keep commas, quotes and line breaks.
@@ -74,17 +81,22 @@ def parse_statement(text: str) -> tuple[list[str], list[dict[str, str | None]]]:
     csv.field_size_limit(sys.maxsize)  # details may be of any length
     records = csv.reader(io.StringIO(text, newline=""))
     header = next(records, [])
-    rows = []
-    for record in records:
-        if not record:
-            continue
-        by_name = dict(zip(header, record))
-        row = {}
-        for name, column in zip(STANDARD_HEADERS, _STANDARD_COLUMNS):
-            value = by_name.get(name)
-            row[column] = None if value is None or value in _MISSING else value
-        rows.append(row)
-    return header, rows
+    rows = [record for record in records if record]
+    fields = list(zip_longest(*rows))
+    columns = {}
+    for name, column in zip(STANDARD_HEADERS, _STANDARD_COLUMNS):
+        values, *others = [f for f, title in zip(fields, header) if title == name][::-1] or [[None] * len(rows)]
+        # Of several columns of one name, the last that a row has counts.
+        for other in others:
+            values = [earlier if value is None else value for value, earlier in zip(values, other)]
+        columns[column] = [None if value in _MISSING else value for value in values]
+    return header, len(rows), columns
+
+
+def parse_statement(text: str) -> tuple[list[str], list[dict[str, str | None]]]:
+    """(header names, data rows as {standard column: value}) of one CSV statement; see statement_columns."""
+    header, _, columns = statement_columns(text)
+    return header, [dict(zip(columns, values)) for values in zip(*columns.values())]
 
 
 def _folder(root: str) -> tuple:
@@ -94,40 +106,49 @@ def _folder(root: str) -> tuple:
     return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
 
 
-def _parser(root: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The rows of each file on their own, so that a task holds one file at a time."""
+def _parser(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of each file; those of small files travel together, a large file's in several batches."""
         filesystem, folder = _folder(root)
-        for batch in batches:
-            for file in batch.itertuples():
-                with filesystem.open_input_stream(f"{folder}/{file.path}") as stream:
-                    header, rows = parse_statement(decode_statement(stream.read()))
-                if rows:
-                    out = pd.DataFrame(rows)
-                    out["line_no"] = range(1, len(rows) + 1)
-                    out["headers"] = [header] * len(rows)
-                    yield out.assign(account_id=file.account_id, file_id=file.file_id)[_OUTPUT_COLUMNS]
+        waiting, headers = {name: [] for name in _ARROW_SCHEMA.names}, []
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            titles = pa.array(headers, pa.list_(pa.string())).take(pa.array(waiting["headers"], pa.int64()))
+            yield from pa.Table.from_pydict(waiting | {"headers": titles}, _ARROW_SCHEMA).to_batches(ROWS_PER_BATCH)
+
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with filesystem.open_input_stream(f"{folder}/{file['path']}") as stream:
+                header, n, columns = statement_columns(decode_statement(stream.read()))
+            own = {"account_id": [file["account_id"]] * n, "file_id": [file["file_id"]] * n, "line_no": range(1, n + 1)}
+            for name, values in (own | columns | {"headers": [len(headers)] * n}).items():
+                waiting[name] += values
+            headers.append(header)
+            if len(waiting["line_no"]) >= ROWS_PER_BATCH:
+                yield from rows()
+                waiting, headers = {name: [] for name in _ARROW_SCHEMA.names}, []
+        yield from rows()
 
     return parse
 
 
-def _header_reader(root: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Header names from the beginning of each file; the names themselves are plain ASCII."""
+def _header_reader(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The different headers of a task's files, from the beginning of each; the names looked for are plain ASCII."""
         filesystem, folder = _folder(root)
-        for batch in batches:
-            for path in batch["path"]:
-                with filesystem.open_input_stream(f"{folder}/{path}") as stream:
-                    start = stream.read(1 << 16)
-                wide = start[:2] in (b"\xff\xfe", b"\xfe\xff")
-                text = start[: len(start) // 2 * 2].decode("utf-16", "replace") if wide else start.decode("latin-1")
-                header = next(csv.reader(io.StringIO(text.removeprefix("ï»¿"), newline="")), [])
-                yield pd.DataFrame({"headers": [header]})
+        headers = set()
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with filesystem.open_input_stream(f"{folder}/{path}") as stream:
+                start = stream.read(1 << 16)
+            wide = start[:2] in (b"\xff\xfe", b"\xfe\xff")
+            text = start[: len(start) // 2 * 2].decode("utf-16", "replace") if wide else start.decode("latin-1")
+            headers.add(tuple(next(csv.reader(io.StringIO(text.removeprefix("ï»¿"), newline="")), [])))
+        if headers:
+            yield pa.RecordBatch.from_pydict({"headers": [list(h) for h in headers]}, pa.schema({"headers": pa.list_(pa.string())}))
 
     return read
 
 
-def read_statement_folders(root: str, deliveries: DataFrame, files_per_task: int = 100) -> DataFrame:
+def read_statement_folders(root: str, deliveries: DataFrame, files_per_task: int = FILES_PER_TASK) -> DataFrame:
     """Raw text rows of every delivered file ``root/<account_id>/<file_name>``.
 
     ``deliveries`` holds (account_id, file_id, file_name) of the files to read,
@@ -140,14 +161,14 @@ def read_statement_folders(root: str, deliveries: DataFrame, files_per_task: int
     root = root.rstrip("/")
     path = F.concat_ws("/", F.col("account_id").cast("string"), "file_name")
     paths = deliveries.select("account_id", "file_id", path.alias("path")).repartition(tasks, "file_id")
-    check_standard_headers(paths.select("path").mapInPandas(_header_reader(root), "headers array<string>"))
-    return paths.mapInPandas(_parser(root), RAW_ROW_SCHEMA)
+    check_standard_headers(paths.select("path").mapInArrow(_header_reader(root), "headers array<string>"))
+    return paths.mapInArrow(_parser(root), RAW_ROW_SCHEMA)
 
 
 def parse_statement_files(root: str, files: DataFrame) -> DataFrame:
     """Raw text rows of files (account_id, file_id, file_name) below ``root``, whatever headers they have."""
     path = F.concat_ws("/", F.col("account_id").cast("string"), "file_name")
-    return files.select("account_id", "file_id", path.alias("path")).mapInPandas(_parser(root.rstrip("/")), RAW_ROW_SCHEMA)
+    return files.select("account_id", "file_id", path.alias("path")).mapInArrow(_parser(root.rstrip("/")), RAW_ROW_SCHEMA)
 
 
 def list_statement_files(spark: SparkSession, root: str) -> DataFrame:

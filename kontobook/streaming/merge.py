@@ -32,7 +32,7 @@ from kontobook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from kontobook.session import cut_lineage
 from kontobook.sources import arrivals
 from kontobook.sources.month_store import MonthStore, partitions_of
-from kontobook.sources.statement_csv import parse_statement_files
+from kontobook.sources.statement_csv import FILES_PER_TASK, parse_statement_files
 from kontobook.streaming.ingest import DELIVERY_SCHEMA
 
 _FILE = "file_id long, account_id long, file_name string, received_at timestamp"
@@ -41,7 +41,6 @@ STATE = {
     "summary": "account_id long, year_month date, income decimal(38,2), expenses decimal(38,2), "
     "net_savings decimal(38,2), savings_rate double, gone boolean",
 }
-FILES_PER_TASK = 100
 SUMMARY = ["account_id", "year_month", "income", "expenses", "net_savings", "savings_rate"]
 STORED = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("file_name", T.StringType())])
 

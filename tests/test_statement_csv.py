@@ -8,11 +8,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 
 from kontobook.sources.statement_csv import (
+    _parser,
     check_standard_headers,
     decode_statement,
+    parse_statement,
     read_statement_folders,
 )
 
@@ -83,3 +86,23 @@ def test_missing_header_everywhere_fails(spark, tree):
     deliveries = spark.createDataFrame([(2, 23, "f.csv")], "account_id bigint, file_id bigint, file_name string")
     with pytest.raises(ValueError):
         check_standard_headers(read_statement_folders(tree, deliveries))
+
+
+def test_rows_of_small_files_travel_together(tree):
+    files = pa.RecordBatch.from_pylist([{"account_id": 1, "file_id": i, "path": f"1/{'ab'[i % 2]}.csv"} for i in range(500)])
+    batches = list(_parser(tree)(iter([files])))
+    assert [b.num_rows for b in batches] == [500 * len(ROWS)]
+    assert batches[0]["headers"].to_pylist() == [HEADER] * 500 * len(ROWS)
+
+
+def test_large_files_travel_in_parts(tree):
+    _write(f"{tree}/3", "large.csv", _csv(HEADER, ROWS * 9_000), "utf-8")
+    file = pa.RecordBatch.from_pylist([{"account_id": 3, "file_id": 31, "path": "3/large.csv"}])
+    batches = list(_parser(tree)(iter([file])))
+    assert [b.num_rows for b in batches] == [10_000, 10_000, 7_000]
+    assert [n for b in batches for n in b["line_no"].to_pylist()] == list(range(1, 27_001))
+
+
+def test_of_columns_with_one_name_the_last_that_a_row_has_counts():
+    rows = parse_statement("Amount,Currency,Amount\n1,EUR,2\n3,EUR\n\n4\n")[1]
+    assert [(r["amount"], r["currency"], r["partner_name"]) for r in rows] == [("2", "EUR", None), ("3", "EUR", None), ("4", None, None)]
