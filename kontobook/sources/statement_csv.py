@@ -20,7 +20,6 @@ import sys
 from collections.abc import Callable, Iterator
 from itertools import zip_longest
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -184,15 +183,15 @@ def list_statement_files(spark: SparkSession, root: str) -> DataFrame:
         filesystem, folder = _folder(path)
         return [f.base_name for f in filesystem.get_file_info(fs.FileSelector(folder)) if f.type == kind]
 
-    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for account in batch["account"]:
-                found = [n for n in names(f"{root}/{account}", fs.FileType.File) if n.endswith(STATEMENT_SUFFIX)]
-                yield pd.DataFrame({"account_id": int(account), "file_name": found}).astype({"account_id": "int64"})
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = pa.schema({"account_id": pa.int64(), "file_name": pa.string()})
+        for account in (account for batch in batches for account in batch["account"].to_pylist()):
+            found = [n for n in names(f"{root}/{account}", fs.FileType.File) if n.endswith(STATEMENT_SUFFIX)]
+            yield pa.RecordBatch.from_pydict({"account_id": [int(account)] * len(found), "file_name": found}, listed)
 
     root = root.rstrip("/")
     accounts = [(n,) for n in names(root, fs.FileType.Directory) if n.isdigit()]
-    listed = spark.createDataFrame(accounts, "account string").mapInPandas(files, "account_id long, file_name string")
+    listed = spark.createDataFrame(accounts, "account string").mapInArrow(files, "account_id long, file_name string")
     return listed.withColumn("file_id", F.xxhash64("account_id", "file_name"))
 
 
