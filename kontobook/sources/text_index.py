@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontobook.operators.listings import search_transactions
 from kontobook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 
+# Executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Characters of an indexed run.
 RUN = 3
 BUCKETS = 64
 
 
-def _runs(text: Column) -> Column:
-    """All different runs of three characters."""
-    places = F.when(F.length(text) >= RUN, F.sequence(F.lit(1), F.length(text) - RUN + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(places, lambda i: F.substr(text, i, F.lit(RUN))))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different runs of three characters in the texts of each file, batch by batch."""
+    for batch in batches:
+        found = {}
+        for file, text in zip(batch["file"].to_pylist(), batch["text"].to_pylist()):
+            found.setdefault(file, set()).update(zip(*[text[i:] for i in range(RUN)]))
+        pairs = [(file, "".join(run)) for file, runs in found.items() for run in runs]
+        columns = [pa.array(values, pa.string()) for values in ([f for f, _ in pairs], [r for _, r in pairs])]
+        yield pa.RecordBatch.from_arrays(columns, ["file", "run"])
 
 
 def _bucket(run: Column) -> Column:
@@ -28,7 +41,7 @@ def index_texts(spark: SparkSession, ledger_dir: str, index_dir: str) -> None:
     rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
     file = F.regexp_extract(F.col("_metadata.file_path"), "[^/]+/[^/]+$", 0)
     text = F.lower(F.concat_ws("\n", "partner_name", "booking_details"))
-    found = rows.select(file.alias("file"), text.alias("text")).select("file", F.explode(_runs(F.col("text"))).alias("run")).distinct()
+    found = rows.select(file.alias("file"), text.alias("text")).mapInArrow(_runs, "file string, run string").distinct()
     found.withColumn("bucket", _bucket(F.col("run"))).hint("rebalance", "bucket").write.mode("overwrite").partitionBy(
         "bucket"
     ).parquet(index_dir)

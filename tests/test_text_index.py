@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from compare import rows_equal
 from kontobook.operators.listings import search_transactions
 from kontobook.plans.ingestion import build_ledger
 from kontobook.plans.stored_reports import stored_ledger_reports
-from kontobook.sources.text_index import files_with, index_texts, indexed_search
+from kontobook.sources.text_index import _runs, files_with, index_texts, indexed_search
 
 
 def test_indexed_search_equals_a_search_of_all_rows(spark, data_dir, tmp_path):
@@ -29,3 +30,9 @@ def test_reports_leave_a_built_ledger_alone(spark, data_dir):
     ledger = build_ledger(spark, source)
     stored_ledger_reports(spark, source)
     assert ledger.count() == build_ledger(spark, source).count() > 0
+
+
+def test_a_run_is_listed_once_for_the_many_rows_that_hold_it():
+    rows = pa.RecordBatch.from_pylist([{"file": f, "text": t} for f, t in [("a", "markt"), ("a", "markt"), ("b", "ärm"), ("b", "no"), ("b", "")] * 99])
+    found = [tuple(r.values()) for batch in _runs(iter([rows])) for r in batch.to_pylist()]
+    assert sorted(found) == [("a", "ark"), ("a", "mar"), ("a", "rkt"), ("b", "ärm")]
