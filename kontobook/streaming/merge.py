@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kontobook.functions.values import DATE_MALFORMED
 from kontobook.operators.categorize import Rule, usable_rules
-from kontobook.operators.deliveries import is_statement_name
+from kontobook.operators.deliveries import is_statement_name, lines_of
 from kontobook.operators.ledger import ledger_columns, rows_of
 from kontobook.operators.summaries import monthly_summary
 from kontobook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
@@ -175,7 +175,7 @@ def start_merging(
 
     def process(deliveries: DataFrame, batch: int) -> None:
         files = deliveries.where(is_statement_name("file_name")).select("file_id", "account_id", "file_name", "received_at")
-        ledger.merge(files, rows_of(lines, files.select("file_id", "account_id"), usable), batch)
+        ledger.merge(files, rows_of(lines_of(lines, files), files.select("file_id", "account_id"), usable), batch)
 
     stream = spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(deliveries_dir)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)

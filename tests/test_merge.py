@@ -8,6 +8,7 @@ import os
 import pytest
 
 from compare import rows_equal
+from kontobook.operators.deliveries import lines_of
 from kontobook.operators.ledger import build_ledger
 from kontobook.operators.summaries import monthly_summary
 from kontobook.streaming.merge import MergedLedger, merged_ledger, start_merging
@@ -74,3 +75,11 @@ def test_merging_equals_building(spark, tmp_path, landing, monkeypatch):
     ledger.merge(files, rows_of(lines, files.select("file_id", "account_id"), rules), last)
     same(merged_ledger(spark, folders[1]), expected)
     same(ledger.summary(), monthly_summary(expected))
+
+
+def test_rows_of_other_deliveries_are_dropped_where_they_are_read(spark):
+    lines = spark.range(100_000).selectExpr("id % 100 AS file_id", "cast(id AS int) AS line_no")
+    batch = spark.createDataFrame([(7, 1), (8, 1), (8, 1)], "file_id long, account_id long")
+    rows = lines_of(lines, batch)
+    assert rows.count() == 2_000
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
