@@ -44,7 +44,7 @@ STATE = {
 SUMMARY = ["account_id", "year_month", "income", "expenses", "net_savings", "savings_rate"]
 STORED = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("file_name", T.StringType())])
 
-INCOMING = T.StructType([*LEDGER_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in ("date_status", "booking_date"))])
+INCOMING = T.StructType([*STORED.fields, *(T.StructField(c, T.StringType()) for c in ("date_status", "booking_date"))])
 
 
 class MergedLedger:
@@ -68,7 +68,8 @@ class MergedLedger:
         """Adds a batch of files (file_id, account_id, file_name, received_at) and their rows, typed by rows_of."""
         self.months.drop_replaced()
         incoming = f"{self.path}/incoming"
-        ledger_columns(rows, ("date_status", "booking_date")).write.mode("overwrite").parquet(incoming)
+        typed = ledger_columns(rows, ("date_status", "booking_date"))
+        typed.join(files.select("file_id", "file_name").distinct(), "file_id").write.mode("overwrite").parquet(incoming)
         rows = self.spark.read.schema(INCOMING).parquet(incoming)
         malformed = F.col("date_status") == DATE_MALFORMED
         found = rows.groupBy("file_id").agg(
@@ -96,12 +97,14 @@ class MergedLedger:
         partitions = partitions_of(moves.select("months", F.explode(sides).alias("held")).select("held", F.inline("months")))
 
         stored = self.months.read(partitions)
-        names = self._state("files").where(F.col("batch") == batch).select("file_id", "file_name")
-        new = rows.join(moves.where("was_held is null and held is not null").select("file_id", "held"), "file_id").join(names, "file_id")
-        moved = stored.drop("held").join(
-            moves.where("was_held is not null and held is not null").select("file_id", "held"), "file_id"
+        # Files that move are few beside stored rows: they go to every task, and rows stay where they are.
+        arriving, moving, all_moves = (
+            F.broadcast(moves.where(those).select("file_id", "held"))
+            for those in ("was_held is null and held is not null", "was_held is not null and held is not null", "true")
         )
-        kept = stored.join(moves.select("file_id"), "file_id", "left_anti")
+        new = rows.join(arriving, "file_id")
+        moved = stored.drop("held").join(moving, "file_id")
+        kept = stored.join(all_moves, "file_id", "left_anti")
         columns = [*STORED.names, "held"]
         self.months.replace(partitions, kept.select(*columns).union(moved.select(*columns)).union(new.select(*columns)))
         self._publish(moves, [p for p in partitions if p[0] == 0], batch)
