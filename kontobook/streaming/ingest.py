@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kontobook.operators.categorize import Rule, usable_rules
-from kontobook.operators.deliveries import is_statement_name
+from kontobook.operators.deliveries import is_statement_name, lines_of
 from kontobook.operators.ledger import ledger_columns, rows_of
 from kontobook.operators.summaries import monthly_summary
 from kontobook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
@@ -100,7 +100,7 @@ class LedgerIngest:
         batch = deliveries.where(is_statement_name("file_name")).select(
             "file_id", "account_id", "file_name", "received_at"
         )
-        rows = rows_of(self.lines, batch.select("file_id", "account_id"), self.rules)
+        rows = rows_of(lines_of(self.lines, batch), batch.select("file_id", "account_id"), self.rules)
         rows_path = self._path("rows", batch_id)
         ledger_columns(rows).write.mode("overwrite").partitionBy("year_month").parquet(rows_path)
 
