@@ -19,12 +19,16 @@ from kontobook.sources import statement_csv
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FOLDERS_PER_TASK = 300
+
 
 @dataclass
 class Arrived(InputPartition):
-    """Some of the files that arrived in a batch."""
+    """Account folders whose files are listed by one task, and the times of change that a batch spans."""
 
-    files: list[tuple[int, str, int]]
+    accounts: list[str]
+    after: int
+    until: int
 
 
 class ArrivalReader(DataSourceStreamReader):
@@ -33,14 +37,22 @@ class ArrivalReader(DataSourceStreamReader):
     def __init__(self, root: str, settled: float) -> None:
         self.root, self.settled = root, settled
 
-    def _files(self) -> Iterator[tuple[int, str, int]]:
+    def _accounts(self) -> list[str]:
+        from pyarrow import fs
+
+        filesystem, folder = statement_csv._folder(self.root)
+        found = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return [f.base_name for f in found if f.type == fs.FileType.Directory and f.base_name.isdigit()]
+
+    def _files(self, accounts: list[str]) -> Iterator[tuple[int, str, int]]:
+        """The files of account folders, listed one folder at a time."""
         from pyarrow import fs
 
         filesystem, folder = statement_csv._folder(self.root)
-        for file in filesystem.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True)):
-            account = file.path.split("/")[-2]
-            if file.type == fs.FileType.File and account.isdigit():
-                yield int(account), file.base_name, file.mtime_ns
+        for account in accounts:
+            for file in filesystem.get_file_info(fs.FileSelector(f"{folder}/{account}")):
+                if file.type == fs.FileType.File:
+                    yield int(account), file.base_name, file.mtime_ns
 
     def initialOffset(self) -> dict:
         return {"until": 0}
@@ -48,14 +60,17 @@ class ArrivalReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         # Others may still get the time of a file that has just changed.
         settled = time.time_ns() - int(self.settled * 1e9)
-        return {"until": max((changed for *_, changed in self._files() if changed <= settled), default=0)}
+        return {"until": max((changed for *_, changed in self._files(self._accounts()) if changed <= settled), default=0)}
 
     def partitions(self, start: dict, end: dict) -> list[Arrived]:
-        files = [f for f in self._files() if start["until"] < f[2] <= end["until"]]
-        return [Arrived(files[at : at + 10_000]) for at in range(0, len(files), 10_000)]
+        accounts = self._accounts()
+        return [
+            Arrived(accounts[at : at + FOLDERS_PER_TASK], start["until"], end["until"])
+            for at in range(0, len(accounts), FOLDERS_PER_TASK)
+        ]
 
     def read(self, partition: Arrived) -> Iterator[tuple[int, str, int]]:
-        yield from partition.files
+        yield from (f for f in self._files(partition.accounts) if partition.after < f[2] <= partition.until)
 
 
 class StatementArrivals(DataSource):

@@ -43,9 +43,11 @@ RAW_ROW_SCHEMA = T.StructType(
     ]
 )
 
+#: Rows that are known by their file's name.
+FILE_ROW_SCHEMA = T.StructType([*RAW_ROW_SCHEMA.fields[:-1], T.StructField("file_name", T.StringType())])
+
 _STANDARD_COLUMNS = [HEADER_TO_COLUMN[h] for h in STANDARD_HEADERS]
 _MISSING = set(NULL_TOKENS)
-_ARROW_SCHEMA = to_arrow_schema(RAW_ROW_SCHEMA)
 
 #: Files that a task reads, unless there are too few for all tasks.
 FILES_PER_TASK = 1000
@@ -105,26 +107,31 @@ def _folder(root: str) -> tuple:
     return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
 
 
-def _parser(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _parser(root: str, row: T.StructType = RAW_ROW_SCHEMA) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    schema = to_arrow_schema(row)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of each file; those of small files travel together, a large file's in several batches."""
         filesystem, folder = _folder(root)
-        waiting, headers = {name: [] for name in _ARROW_SCHEMA.names}, []
+        waiting, headers = {name: [] for name in schema.names}, []
 
         def rows() -> Iterator[pa.RecordBatch]:
-            titles = pa.array(headers, pa.list_(pa.string())).take(pa.array(waiting["headers"], pa.int64()))
-            yield from pa.Table.from_pydict(waiting | {"headers": titles}, _ARROW_SCHEMA).to_batches(ROWS_PER_BATCH)
+            if "headers" in waiting:
+                waiting["headers"] = pa.array(headers, pa.list_(pa.string())).take(pa.array(waiting["headers"], pa.int64()))
+            yield from pa.Table.from_pydict(waiting, schema).to_batches(ROWS_PER_BATCH)
 
         for file in (file for batch in batches for file in batch.to_pylist()):
             with filesystem.open_input_stream(f"{folder}/{file['path']}") as stream:
                 header, n, columns = statement_columns(decode_statement(stream.read()))
-            own = {"account_id": [file["account_id"]] * n, "file_id": [file["file_id"]] * n, "line_no": range(1, n + 1)}
-            for name, values in (own | columns | {"headers": [len(headers)] * n}).items():
-                waiting[name] += values
+            same = {"account_id": file["account_id"], "file_id": file["file_id"], "headers": len(headers)}
+            same["file_name"] = file["path"].partition("/")[2]
+            columns |= {"line_no": range(1, n + 1)} | {name: [value] * n for name, value in same.items()}
+            for name, values in waiting.items():
+                values += columns[name]
             headers.append(header)
             if len(waiting["line_no"]) >= ROWS_PER_BATCH:
                 yield from rows()
-                waiting, headers = {name: [] for name in _ARROW_SCHEMA.names}, []
+                waiting, headers = {name: [] for name in schema.names}, []
         yield from rows()
 
     return parse
@@ -161,13 +168,17 @@ def read_statement_folders(root: str, deliveries: DataFrame, files_per_task: int
     path = F.concat_ws("/", F.col("account_id").cast("string"), "file_name")
     paths = deliveries.select("account_id", "file_id", path.alias("path")).repartition(tasks, "file_id")
     check_standard_headers(paths.select("path").mapInArrow(_header_reader(root), "headers array<string>"))
-    return paths.mapInArrow(_parser(root), RAW_ROW_SCHEMA)
+    return paths.mapInArrow(_parser(root, RAW_ROW_SCHEMA), RAW_ROW_SCHEMA)
 
 
 def parse_statement_files(root: str, files: DataFrame) -> DataFrame:
-    """Raw text rows of files (account_id, file_id, file_name) below ``root``, whatever headers they have."""
+    """Raw text rows of files (account_id, file_id, file_name) below ``root``, whatever headers they have.
+
+    Each row has its file's name. Rows are numbered here, so there are no copies.
+    """
     path = F.concat_ws("/", F.col("account_id").cast("string"), "file_name")
-    return files.select("account_id", "file_id", path.alias("path")).mapInArrow(_parser(root.rstrip("/")), RAW_ROW_SCHEMA)
+    paths = files.select("account_id", "file_id", path.alias("path"))
+    return paths.mapInArrow(_parser(root.rstrip("/"), FILE_ROW_SCHEMA), FILE_ROW_SCHEMA)
 
 
 def list_statement_files(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kontobook.functions.values import DATE_MALFORMED
 from kontobook.operators.categorize import Rule, usable_rules
 from kontobook.operators.deliveries import is_statement_name, lines_of
-from kontobook.operators.ledger import ledger_columns, rows_of
+from kontobook.operators.ledger import ledger_columns, rows_of, typed_rows
 from kontobook.operators.summaries import monthly_summary
 from kontobook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from kontobook.session import cut_lineage
@@ -65,11 +65,16 @@ class MergedLedger:
         return rows if before is None else rows.where(F.col("batch") < before)
 
     def merge(self, files: DataFrame, rows: DataFrame, batch: int) -> None:
-        """Adds a batch of files (file_id, account_id, file_name, received_at) and their rows, typed by rows_of."""
+        """Adds a batch of files (file_id, account_id, file_name, received_at) and their typed rows.
+
+        Rows without a ``file_name`` get it from ``files``.
+        """
         self.months.drop_replaced()
         incoming = f"{self.path}/incoming"
-        typed = ledger_columns(rows, ("date_status", "booking_date"))
-        typed.join(files.select("file_id", "file_name").distinct(), "file_id").write.mode("overwrite").parquet(incoming)
+        if "file_name" not in rows.columns:
+            rows = rows.join(files.select("file_id", "file_name").distinct(), "file_id")
+        typed = ledger_columns(rows, ("file_name", "date_status", "booking_date"))
+        typed.write.mode("overwrite").parquet(incoming)
         rows = self.spark.read.schema(INCOMING).parquet(incoming)
         malformed = F.col("date_status") == DATE_MALFORMED
         found = rows.groupBy("file_id").agg(
@@ -211,8 +216,8 @@ def start_merging_folders(
             )
         )
         tasks = max(spark.sparkContext.defaultParallelism, -(-files.count() // FILES_PER_TASK))
-        lines = parse_statement_files(root, files.repartition(tasks, "file_id")).drop("headers", "account_id")
-        ledger.merge(files, rows_of(lines, files.select("file_id", "account_id"), usable), batch)
+        lines = parse_statement_files(root, files.repartition(tasks, "file_id"))
+        ledger.merge(files, typed_rows(lines, usable, ("account_id", "file_name")), batch)
 
     stream = spark.readStream.format("statement_arrivals").load(root)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
